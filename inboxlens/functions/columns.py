@@ -196,3 +196,8 @@ def placeholder_text(kind: str, seed: int, *keys: Column | str, words: int | Col
         text = F.array_join(F.transform(F.sequence(F.lit(1), n), word), " ")
         return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 30), F.lit("."))
     raise ValueError(f"unknown placeholder kind {kind!r}")
+
+
+def strip_ws(c: Column | str) -> Column:
+    """The text with leading and trailing white space (spaces, tabs, line breaks) removed."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

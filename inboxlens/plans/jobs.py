@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.operators import metrics
+from inboxlens.operators import metrics, reports
 from inboxlens.sources.files import read_parquet_table
 
 SEED = 42
@@ -22,6 +22,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_table(spark, data_dir, "email_events")
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet_table(spark, data_dir, name)
+
+
 # --- daily metrics -------------------------------------------------------
 
 def metrics_daily_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +62,75 @@ def daily_distinct_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_distinct_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_daily_distinct_clickers(_events(spark, data_dir))
+
+
+# --- reports -------------------------------------------------------------
+
+def campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_totals(_events(spark, data_dir))
+
+
+def campaign_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_rates(_events(spark, data_dir))
+
+
+def cost_per_unique_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cost_per_unique_click(_table(spark, data_dir, "compaigns"), _events(spark, data_dir))
+
+
+def funnel_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_by_industry(_events(spark, data_dir), _table(spark, data_dir, "contacts"),
+                                      _table(spark, data_dir, "prospects"))
+
+
+def funnel_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_by_department(_events(spark, data_dir), _table(spark, data_dir, "contacts"))
+
+
+def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_by_device(_events(spark, data_dir), _table(spark, data_dir, "contacts"))
+
+
+def funnel_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.funnel_by_template(_events(spark, data_dir), _table(spark, data_dir, "compaigns"))
+
+
+def complaints_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.complaints_by_campaign(_table(spark, data_dir, "issues"))
+
+
+def feedback_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.feedback_by_campaign(_table(spark, data_dir, "feedbacks"))
+
+
+def top_click_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_click_targets(_events(spark, data_dir))
+
+
+def cta_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cta_clicks(_events(spark, data_dir))
+
+
+def first_click_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.first_click_delay(_events(spark, data_dir))
+
+
+def prospect_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.prospect_engagement(_table(spark, data_dir, "prospects"), _table(spark, data_dir, "contacts"),
+                                       _events(spark, data_dir))
+
+
+def optout_flag_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.optout_flag_mismatch(_table(spark, data_dir, "contacts"), _events(spark, data_dir))
+
+
+def sends_after_optout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sends_after_optout(_events(spark, data_dir))
+
+
+def active_campaigns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.active_campaigns_per_day(_table(spark, data_dir, "compaigns"))
+
+
+def send_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.send_outcomes(_events(spark, data_dir))
