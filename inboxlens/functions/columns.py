@@ -201,3 +201,8 @@ def placeholder_text(kind: str, seed: int, *keys: Column | str, words: int | Col
 def strip_ws(c: Column | str) -> Column:
     """The text with leading and trailing white space (spaces, tabs, line breaks) removed."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
+def metadata_entry_col(column: Column | str, key: str) -> Column:
+    """Value of ``key`` in a map column, null when the map is null or lacks it."""
+    return F.try_element_at(_col(column), F.lit(key))

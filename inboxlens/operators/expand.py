@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.functions.columns import log_scaled, round_half_up
+from inboxlens.functions.columns import child_id, log_scaled, round_half_up
 
 
 def _col(c: Column | str) -> Column:
@@ -90,3 +90,14 @@ def send_schedule(campaigns: DataFrame, partitions: int | None = None) -> DataFr
     days = expand_date_range(src, "start_date", "end_date")
     return days.select("compaign_id", "day",
                        F.posexplode("mailing_list").alias("list_pos", "contact_id"))
+
+
+def contact_counts(prospects: DataFrame) -> DataFrame:
+    """Contacts each distinct prospect gets: ``round(10 ln employees)``."""
+    distinct = prospects.select("prospect_id", "employees").dropDuplicates(["prospect_id"])
+    return distinct.select("prospect_id", contact_count("employees").alias("n_contacts"))
+
+
+def contact_slot_ids(prospects: DataFrame) -> DataFrame:
+    """Each contact slot with its id: the digits of the prospect id, then of the ordinal."""
+    return prospect_slots(prospects).withColumn("contact_id", child_id("prospect_id", "ordinal"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxlens.operators import metrics, reports
+from inboxlens.operators import checks, expand, metrics, reports
 from inboxlens.sources.files import read_parquet_table
 
 SEED = 42
@@ -134,3 +134,80 @@ def active_campaigns_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.send_outcomes(_events(spark, data_dir))
+
+
+# --- data-quality checks -------------------------------------------------
+
+def check_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_event_windows(_events(spark, data_dir), _table(spark, data_dir, "compaigns"))
+
+
+def check_send_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_send_prefixes(_events(spark, data_dir), _table(spark, data_dir, "compaigns"))
+
+
+def check_funnel_inequalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_funnel_inequalities(_events(spark, data_dir))
+
+
+def check_click_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_click_metadata(_events(spark, data_dir))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_unique_keys(_table(spark, data_dir, "prospects"), _table(spark, data_dir, "contacts"),
+                                    _table(spark, data_dir, "compaigns"), _events(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(
+        _table(spark, data_dir, "prospects"), _table(spark, data_dir, "contacts"),
+        _table(spark, data_dir, "compaigns"), _events(spark, data_dir),
+        _table(spark, data_dir, "feedbacks"), _table(spark, data_dir, "issues"))
+
+
+def check_mailing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_mailing_lists(_table(spark, data_dir, "compaigns"), _table(spark, data_dir, "contacts"))
+
+
+def contact_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.contact_id_collisions(_table(spark, data_dir, "prospects"))
+
+
+def check_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_distributions(_table(spark, data_dir, "contacts"), _table(spark, data_dir, "compaigns"),
+                                      _events(spark, data_dir), _table(spark, data_dir, "issues"))
+
+
+# --- row expansion ---------------------------------------------------------
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def contact_count_per_prospect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expand.contact_counts(_table(spark, data_dir, "prospects"))
+
+
+def fan_out_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expand.prospect_slots(_table(spark, data_dir, "prospects"))
+
+
+def contact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expand.contact_slot_ids(_table(spark, data_dir, "prospects"))
+
+
+def recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expand.recipients(_table(spark, data_dir, "compaigns"))
+
+
+def pack_mailing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expand.pack_mailing_lists(expand.recipients(_table(spark, data_dir, "compaigns")))
+
+
+def expand_campaign_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expand.campaign_days(_table(spark, data_dir, "compaigns"))
+
+
+def send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expand.send_schedule(_table(spark, data_dir, "compaigns"), _partitions(spark))
