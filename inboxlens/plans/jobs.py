@@ -8,9 +8,13 @@ the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from inboxlens.operators import checks, expand, metrics, reports
+from inboxlens.operators import checks, drawn, expand, funnel, metrics, reports, sampling, text
+from inboxlens.sources import generate
 from inboxlens.sources.files import read_parquet_table
 
 SEED = 42
@@ -211,3 +215,118 @@ def expand_campaign_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand.send_schedule(_table(spark, data_dir, "compaigns"), _partitions(spark))
+
+
+# --- seeded draws ----------------------------------------------------------
+
+def weighted_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drawn.draw_sources(_table(spark, data_dir, "contacts"), SEED)
+
+
+def uniform_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drawn.draw_templates(_table(spark, data_dir, "compaigns"), SEED)
+
+
+def draw_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drawn.draw_revenue(_table(spark, data_dir, "prospects"), SEED)
+
+
+def random_date_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drawn.draw_date_spans(_table(spark, data_dir, "compaigns"), AS_OF, SEED)
+
+
+def row_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drawn.fresh_event_ids(_events(spark, data_dir), SEED)
+
+
+# --- sampling --------------------------------------------------------------
+
+def sample_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    campaigns = _table(spark, data_dir, "compaigns")
+    groups = campaigns.select("compaign_id", F.coalesce(F.size("mailing_list"), F.lit(0)).alias("k"))
+    return sampling.sample_per_group(groups, _table(spark, data_dir, "contacts"), "compaign_id", "k",
+                                     "contact_id", SEED, partitions=_partitions(spark))
+
+
+def assign_random_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    issues = sampling.copy_number(_table(spark, data_dir, "issues"))
+    keyed = issues.withColumn("_row", sampling.row_key(issues, ["compaign_id", "complaint_type", "contact_id"]))
+    drawn_rows = sampling.assign_random_key(keyed, _table(spark, data_dir, "contacts"), "contact_id", SEED,
+                                            "issue_contact", ["_row", "copy_no"])
+    return drawn_rows.select("compaign_id", "complaint_type", "contact_id")
+
+
+# --- funnel ------------------------------------------------------------------
+
+def funnel_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    schedule = expand.send_schedule(_table(spark, data_dir, "compaigns"), _partitions(spark))
+    return funnel.funnel_outcome(schedule, SEED)
+
+
+def emit_funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    schedule = expand.send_schedule(_table(spark, data_dir, "compaigns"), _partitions(spark))
+    return funnel.emit_funnel_events(funnel.funnel_outcome(schedule, SEED), SEED)
+
+
+def truncate_after_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.truncate_after_first(_events(spark, data_dir))
+
+
+# --- generators ----------------------------------------------------------------
+
+def gen_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.gen_contacts(_table(spark, data_dir, "prospects"), SEED)
+
+
+def gen_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.gen_campaigns(_table(spark, data_dir, "contacts"), AS_OF, 100, SEED,
+                                  partitions=_partitions(spark))
+
+
+def gen_click_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.gen_click_assets(_table(spark, data_dir, "compaigns"), SEED)
+
+
+def gen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.gen_events(_table(spark, data_dir, "compaigns"), SEED, _partitions(spark))
+
+
+def gen_feedbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.gen_feedbacks(_table(spark, data_dir, "contacts"), 15, SEED)
+
+
+def gen_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generate.gen_issues(_table(spark, data_dir, "contacts"), 24, SEED)
+
+
+def generate_subject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    campaigns = _table(spark, data_dir, "compaigns").select("compaign_id")
+    generated = text.persist_generated(text.generate_text(
+        campaigns, text.SUBJECT_PROMPT, "subject_line", ["compaign_id"], text.OfflineBackend(SEED),
+        single_line=True))
+    return generated.select("compaign_id", "subject_line")
+
+
+def generate_feedback_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    feedbacks = sampling.copy_number(_table(spark, data_dir, "feedbacks"))
+    generated = text.persist_generated(text.generate_text(
+        feedbacks, text.FEEDBACK_PROMPT, "feedbacks", ["compaign_id", "contact_id", "copy_no"],
+        text.OfflineBackend(SEED)))
+    return generated.select("compaign_id", "feedbacks", "contact_id")
+
+
+def dataset_sizes(spark: SparkSession, data_dir: str) -> generate.DatasetSizes:
+    """Sizes matching the tables of ``data_dir``: as many companies, campaigns, replies and complaints."""
+    return generate.DatasetSizes(
+        prospects=_table(spark, data_dir, "prospects").select("prospect_id").distinct().count(),
+        campaigns=_table(spark, data_dir, "compaigns").count(),
+        feedbacks=_table(spark, data_dir, "feedbacks").count(),
+        issues=_table(spark, data_dir, "issues").count())
+
+
+def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = generate.generate_dataset(spark, SEED, AS_OF, dataset_sizes(spark, data_dir),
+                                       partitions=_partitions(spark))
+    parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
