@@ -26,13 +26,26 @@ def local_session(app_name: str = "inboxlens", cores: int | str = "*", shuffle_p
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    value = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+             or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
     return value
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the configured checkpoint folder; only when none is configured, use ``fallback``.
+
+    Meant for local runs and tests; on a cluster ``spark.checkpoint.dir`` names a shared folder.
+    """
+    current = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(fallback)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     import uuid

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from inboxlens.session import local_session
+from inboxlens.session import ensure_checkpoint_dir, local_session
 
 
 def data_root() -> str:
@@ -14,9 +14,7 @@ def data_root() -> str:
 def spark():
     warehouse = tempfile.mkdtemp(prefix="inboxlens-wh-")
     session = local_session("inboxlens-tests", cores="*", shuffle_partitions=8, warehouse_dir=warehouse)
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
-            "spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="inboxlens-ckpt-"))
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="inboxlens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
