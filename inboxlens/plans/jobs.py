@@ -8,14 +8,17 @@ the driver.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.operators import checks, drawn, expand, funnel, metrics, reports, sampling, text
+from inboxlens import schemas
+from inboxlens.plans import catalog
 from inboxlens.sources import generate
-from inboxlens.sources.files import read_parquet_table
+from inboxlens.sources.files import read_parquet_table, table_path
 
 SEED = 42
 AS_OF = "2026-06-30"
@@ -330,3 +333,73 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- catalog -------------------------------------------------------------------
+
+def job_namespace(spark: SparkSession, purpose: str) -> str:
+    """A catalog namespace private to this application run and job."""
+    app = re.sub(r"[^A-Za-z0-9]", "_", spark.sparkContext.applicationId)
+    return f"inboxlens_{purpose}_{app}".lower()
+
+
+def _raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "email_events"))
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.conform_schema(_raw_events(spark, data_dir), schemas.EVENTS)
+
+
+def _publish_events(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    ns = job_namespace(spark, purpose)
+    catalog.create_namespace(spark, ns)
+    catalog.persist_table(catalog.conform_schema(_raw_events(spark, data_dir), schemas.EVENTS),
+                          f"{ns}.events", schemas.TABLE_COMMENTS["events"])
+    return ns
+
+
+def persist_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    ns = _publish_events(spark, data_dir, "persist")
+    return spark.table(f"{ns}.events")
+
+
+def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    ns = _publish_events(spark, data_dir, "describe")
+    return catalog.describe_table(spark, f"{ns}.events")
+
+
+def create_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    ns = _publish_events(spark, data_dir, "view")
+    return catalog.create_metrics_view(spark, ns)
+
+
+def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(table_path(data_dir, name)) for name in schemas.TABLES}
+
+
+def comment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    ns = job_namespace(spark, "comment")
+    catalog.create_namespace(spark, ns)
+    rows = []
+    for name, df in _source_tables(spark, data_dir).items():
+        table = f"{ns}.{name}"
+        catalog.persist_table(catalog.conform_schema(df, schemas.TABLES[name]), table, schemas.TABLE_COMMENTS[name])
+        rows.append(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table})
+                    .where(F.col("col_name") == "Comment")
+                    .select(F.lit(name).alias("table_name"), F.col("data_type").alias("comment")))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    ns = job_namespace(spark, "publish")
+    return catalog.publish_dataset(spark, ns, _source_tables(spark, data_dir))
+
+
+def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate a dataset sized like ``data_dir``'s tables, publish it, and read the metrics view."""
+    ns = job_namespace(spark, "generated")
+    tables = generate.generate_dataset(spark, SEED, AS_OF, dataset_sizes(spark, data_dir),
+                                       partitions=_partitions(spark))
+    catalog.publish_dataset(spark, ns, tables)
+    return spark.table(f"{ns}.{schemas.METRICS_VIEW}")

@@ -62,3 +62,16 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"first differing row: spark {a} vs duckdb {b}"
+
+
+def comparable(df):
+    """Maps cannot take part in set operations; replace each by its entries sorted by key."""
+    from pyspark.sql import functions as F
+    return df.select(*[F.array_sort(F.map_entries(f.name)).alias(f.name) if f.dataType.typeName() == "map"
+                       else F.col(f.name) for f in df.schema.fields])
+
+
+def same_rows(a, b) -> bool:
+    """Equal as multisets of rows."""
+    fa, fb = comparable(a), comparable(b)
+    return fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0

@@ -7,14 +7,7 @@ from inboxlens.functions import vocab
 from inboxlens.operators import checks, funnel, metrics, text
 from inboxlens.sources import generate
 
-
-def _flat(df):
-    return df.select(*[F.array_sort(F.map_entries(f.name)).alias(f.name) if f.dataType.typeName() == "map"
-                       else F.col(f.name) for f in df.schema.fields])
-
-
-def same_rows(a, b):
-    return _flat(a).exceptAll(_flat(b)).count() == 0 and _flat(b).exceptAll(_flat(a)).count() == 0
+from .oracle import same_rows
 
 
 @pytest.fixture(scope="module")
