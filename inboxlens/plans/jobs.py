@@ -8,6 +8,7 @@ the driver.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import reduce
 
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from inboxlens.operators import checks, drawn, expand, funnel, metrics, reports, sampling, text
 from inboxlens import schemas
 from inboxlens.plans import catalog
+from inboxlens.session import run_folder
 from inboxlens.sources import generate
+from inboxlens.streaming import ingest
+from inboxlens.streaming import metrics as stream_metrics
 from inboxlens.sources.files import read_parquet_table, table_path
 
 SEED = 42
@@ -403,3 +407,22 @@ def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
                                        partitions=_partitions(spark))
     catalog.publish_dataset(spark, ns, tables)
     return spark.table(f"{ns}.{schemas.METRICS_VIEW}")
+
+
+# --- streaming -------------------------------------------------------------------
+
+def event_files(data_dir: str) -> str:
+    """The event files of a data folder as a stream source: the table file and any later arrivals."""
+    return os.path.join(data_dir, "email_events*.parquet")
+
+
+def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ns = job_namespace(spark, "ingest")
+    catalog.create_namespace(spark, ns)
+    return ingest.ingest_events_stream(spark, event_files(data_dir), f"{ns}.events",
+                                       run_folder(spark, "ingest-checkpoint"))
+
+
+def metrics_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_metrics.metrics_daily_stream(spark, event_files(data_dir), run_folder(spark, "metrics-state"),
+                                               run_folder(spark, "metrics-checkpoint"))
