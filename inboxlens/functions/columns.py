@@ -95,7 +95,11 @@ def child_id(parent: Column | str, ordinal: Column | str, scheme: str = "concat"
 
 def row_uuid(seed: int, *keys: Column | str) -> Column:
     """UUID-shaped id (version 4, variant 8-b) taken from the keyed md5 digest."""
-    h = draws.key_digest(seed, "uuid", *keys)
+    return uuid_from_digest(draws.key_digest(seed, "uuid", *keys))
+
+
+def uuid_from_digest(h: Column) -> Column:
+    """Lay a 32-digit hex digest out as a version-4 UUID string."""
     variant = F.get(F.array(*[F.lit(c) for c in "89ab"]),
                     (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4))
     return F.concat(
@@ -163,41 +167,50 @@ def placeholder_text(kind: str, seed: int, *keys: Column | str, words: int | Col
 
     Kinds: ``company``, ``job``, ``country``, ``city``, ``postcode``,
     ``sentence`` (``words`` words, capitalised, ending in a full stop) and
-    ``url``.
+    ``url``.  Every kind but ``sentence`` reads all its picks from the lanes of
+    one digest.
     """
-    def pick(values, tag, lane=0):
-        return uniform_choice(draws.uniform(seed, f"{kind}:{tag}", *keys, lane=lane), values)
+    if kind == "sentence":
+        return _sentence(seed, keys, words)
+    return text_from_digest(kind, draws.key_digest(seed, kind, *keys))
+
+
+def text_from_digest(kind: str, h: Column) -> Column:
+    """Placeholder text of ``kind`` whose picks come from the lanes of hex digest ``h``."""
+    def pick(values, lane):
+        return uniform_choice(draws.lane_uniform(h, lane), values)
 
     if kind == "company":
-        return F.concat_ws(" ", pick(vocab.NAME_STEMS, "a", 0), pick(vocab.NAME_STEMS, "a", 1),
-                           pick(vocab.NAME_SUFFIXES, "a", 2))
+        return F.concat_ws(" ", pick(vocab.NAME_STEMS, 0), pick(vocab.NAME_STEMS, 1), pick(vocab.NAME_SUFFIXES, 2))
     if kind == "job":
-        return F.concat_ws(" ", pick(vocab.TITLE_LEVELS, "a", 0), pick(vocab.TITLE_ROLES, "a", 1))
+        return F.concat_ws(" ", pick(vocab.TITLE_LEVELS, 0), pick(vocab.TITLE_ROLES, 1))
     if kind == "country":
-        return pick(vocab.COUNTRY_CODES, "a")
+        return pick(vocab.COUNTRY_CODES, 0)
     if kind == "city":
-        return pick(vocab.CITY_NAMES, "a")
+        return pick(vocab.CITY_NAMES, 0)
     if kind == "postcode":
-        return F.lpad(uniform_int(draws.uniform(seed, "postcode", *keys), 0, 99999).cast("string"), 5, "0")
+        return F.lpad(uniform_int(draws.lane_uniform(h, 0), 0, 99999).cast("string"), 5, "0")
     if kind == "url":
-        return F.concat(F.lit("https://www."), pick(vocab.WORDS, "a", 0), pick(vocab.NAME_STEMS, "a", 1),
-                        F.lit("."), pick(vocab.URL_TLDS, "a", 2), F.lit("/"), pick(vocab.WORDS, "a", 3))
-    if kind == "sentence":
-        n = words if isinstance(words, Column) else F.lit(int(words))
-        vocab_arr = F.array(*[F.lit(w) for w in vocab.WORDS])
-        key_cols = [draws._key(k) for k in keys]
-        tagged = F.concat_ws("|", F.lit(str(seed)), F.lit("sentence"), *key_cols)
-
-        def word(i):
-            digest = F.md5(F.concat_ws("|", tagged, i.cast("string")))
-            u = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") + F.lit(0.5)) / F.lit(draws.TWO_POW_32)
-            return F.get(vocab_arr, F.floor(u * F.lit(len(vocab.WORDS))).cast("int"))
-
-        text = F.array_join(F.transform(F.sequence(F.lit(1), n), word), " ")
-        return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 30), F.lit("."))
+        return F.concat(F.lit("https://www."), pick(vocab.WORDS, 0), pick(vocab.NAME_STEMS, 1),
+                        F.lit("."), pick(vocab.URL_TLDS, 2), F.lit("/"), pick(vocab.WORDS, 3))
     raise ValueError(f"unknown placeholder kind {kind!r}")
 
 
+def _sentence(seed: int, keys, words: int | Column) -> Column:
+    """``words`` words from the word list, one keyed draw per word, capitalised, with a full stop."""
+    n = words if isinstance(words, Column) else F.lit(int(words))
+    vocab_arr = F.array(*[F.lit(w) for w in vocab.WORDS])
+    key_cols = [draws._key(k) for k in keys]
+    tagged = F.concat_ws("|", F.lit(str(seed)), F.lit("sentence"), *key_cols)
+
+    def word(i):
+        u = draws.lane_uniform(F.md5(F.concat_ws("|", tagged, i.cast("string"))), 0)
+        return F.get(vocab_arr, F.floor(u * F.lit(len(vocab.WORDS))).cast("int"))
+
+    text = F.array_join(F.transform(F.sequence(F.lit(1), n), word), " ")
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 30), F.lit("."))
+
+
 def strip_ws(c: Column | str) -> Column:
     """The text with leading and trailing white space (spaces, tabs, line breaks) removed."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

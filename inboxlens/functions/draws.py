@@ -32,14 +32,19 @@ def key_digest(seed: int, tag: str, *keys: Column | str | int) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
-def uniform(seed: int, tag: str, *keys: Column | str | int, lane: int = 0) -> Column:
-    """A uniform draw in (0, 1) from lane ``lane`` (0 to 3) of the keyed digest."""
+def lane_uniform(digest: Column, lane: int = 0) -> Column:
+    """A uniform draw in (0, 1) from lane ``lane`` (0 to 3) of a hex digest column."""
     if not 0 <= lane <= 3:
         raise ValueError("lane must be between 0 and 3")
-    digits = F.substring(key_digest(seed, tag, *keys), 1 + 8 * lane, 8)
+    digits = F.substring(digest, 1 + 8 * lane, 8)
     return (F.conv(digits, 16, 10).cast("long") + F.lit(0.5)) / F.lit(TWO_POW_32)
 
 
+def uniform(seed: int, tag: str, *keys: Column | str | int, lane: int = 0) -> Column:
+    """A uniform draw in (0, 1) from lane ``lane`` (0 to 3) of the keyed digest."""
+    return lane_uniform(key_digest(seed, tag, *keys), lane)
+
+
 def uniform_sql(seed: int, tag: str, *keys: str, lane: int = 0) -> str:
     """The same draw as a DuckDB SQL expression over key expressions ``keys``."""
     parts = [f"'{seed}'", f"'{tag}'"] + [f"coalesce(CAST({k} AS VARCHAR), '\\N')" for k in keys]

@@ -77,19 +77,20 @@ def campaign_days(campaigns: DataFrame) -> DataFrame:
                              "start_date", "end_date").select("compaign_id", "day")
 
 
-def send_schedule(campaigns: DataFrame, partitions: int | None = None) -> DataFrame:
+def send_schedule(campaigns: DataFrame, partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Every campaign day paired with every list entry: ``(compaign_id, day, list_pos, contact_id)``.
 
-    Produced in-row (days, then list positions), so it needs no join; the
-    campaigns are hash-spread over ``partitions`` tasks first so that the
-    expansion runs in parallel.
+    Produced in-row (days, then list positions), so it needs no join.  The
+    campaign days are hash-spread over ``partitions`` tasks before the lists
+    are expanded, so a long campaign or a long list never lands in one task.
+    Columns named in ``keep`` are carried along.
     """
-    src = campaigns.select("compaign_id", "start_date", "end_date", "mailing_list")
+    keep = keep or []
+    src = campaigns.select("compaign_id", "start_date", "end_date", "mailing_list", *keep)
+    days = expand_date_range(src, "start_date", "end_date").drop("start_date", "end_date")
     if partitions:
-        src = src.repartition(partitions, "compaign_id")
-    days = expand_date_range(src, "start_date", "end_date")
-    return days.select("compaign_id", "day",
-                       F.posexplode("mailing_list").alias("list_pos", "contact_id"))
+        days = days.repartition(partitions, "compaign_id", "day")
+    return days.select("compaign_id", "day", F.posexplode("mailing_list").alias("list_pos", "contact_id"), *keep)
 
 
 def contact_counts(prospects: DataFrame) -> DataFrame:

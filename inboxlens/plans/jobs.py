@@ -271,7 +271,8 @@ def funnel_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emit_funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    schedule = expand.send_schedule(_table(spark, data_dir, "compaigns"), _partitions(spark))
+    campaigns = funnel.with_click_assets(_table(spark, data_dir, "compaigns"), SEED)
+    schedule = expand.send_schedule(campaigns, _partitions(spark), keep=["n_targets", "cta"])
     return funnel.emit_funnel_events(funnel.funnel_outcome(schedule, SEED), SEED)
 
 
@@ -322,7 +323,7 @@ def generate_feedback_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return generated.select("compaign_id", "feedbacks", "contact_id")
 
 
-def dataset_sizes(spark: SparkSession, data_dir: str) -> generate.DatasetSizes:
+def _dataset_sizes(spark: SparkSession, data_dir: str) -> generate.DatasetSizes:
     """Sizes matching the tables of ``data_dir``: as many companies, campaigns, replies and complaints."""
     return generate.DatasetSizes(
         prospects=_table(spark, data_dir, "prospects").select("prospect_id").distinct().count(),
@@ -332,7 +333,7 @@ def dataset_sizes(spark: SparkSession, data_dir: str) -> generate.DatasetSizes:
 
 
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = generate.generate_dataset(spark, SEED, AS_OF, dataset_sizes(spark, data_dir),
+    tables = generate.generate_dataset(spark, SEED, AS_OF, _dataset_sizes(spark, data_dir),
                                        partitions=_partitions(spark))
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
              for name, df in tables.items()]
@@ -403,7 +404,7 @@ def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate a dataset sized like ``data_dir``'s tables, publish it, and read the metrics view."""
     ns = job_namespace(spark, "generated")
-    tables = generate.generate_dataset(spark, SEED, AS_OF, dataset_sizes(spark, data_dir),
+    tables = generate.generate_dataset(spark, SEED, AS_OF, _dataset_sizes(spark, data_dir),
                                        partitions=_partitions(spark))
     catalog.publish_dataset(spark, ns, tables)
     return spark.table(f"{ns}.{schemas.METRICS_VIEW}")

@@ -92,7 +92,8 @@ def test_cut_off_matches_brute_force(spark):
         [(i + 100, "n", "d", "s", "Template 0", 1.0, dt.date(2024, 1, 1), dt.date(2024, 1, 30), lst)
          for i, lst in enumerate(lists)], CAMPAIGNS)
     fast = funnel.gen_events(camps, seed=4, partitions=4)
-    labelled = funnel.funnel_outcome(send_schedule(camps), seed=4)
+    labelled = funnel.funnel_outcome(send_schedule(funnel.with_click_assets(camps, 4), keep=["n_targets", "cta"]),
+                                     seed=4)
     brute = funnel.emit_funnel_events(labelled.join(
         labelled.where(F.col("outcome") == "opt-out").groupBy("compaign_id", "day")
         .agg(F.min("list_pos").alias("_m")), ["compaign_id", "day"], "left")
@@ -158,3 +159,14 @@ def test_metrics_over_generated_events(dataset):
 def test_complaint_and_cta_weights_listed():
     assert [v for v, _ in vocab.COMPLAINT_TYPES] == ["CAN-SPAM Act", "GDPR", "Other"]
     assert sum(w for _, w in vocab.CTAS) == 100
+
+
+def test_clicks_use_the_campaign_assets(dataset, spark):
+    assets = funnel.gen_click_assets(dataset["compaigns"], seed=5).withColumnRenamed("cta", "asset_cta")
+    clicks = dataset["events"].where("event_type = 'click'").select(
+        "compaign_id", F.col("metadata")["target"].alias("target"), F.col("metadata")["cta"].alias("cta"))
+    joined = clicks.join(assets, "compaign_id")
+    assert joined.count() == clicks.count() > 0
+    assert joined.where(~F.array_contains("click_targets", F.col("target")) | (F.col("cta") != F.col("asset_cta"))).count() == 0
+    sizes = [r.n for r in assets.select(F.size("click_targets").alias("n")).collect()]
+    assert all(5 <= n <= 20 for n in sizes)
