@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inboxlens.functions.columns import event_day, utc_day
 
@@ -76,25 +77,55 @@ def first_clicks(events: DataFrame) -> DataFrame:
                     .otherwise(utc_day(F.col("first_click"), dtype)).alias("first_day")))
 
 
-def _daily_union(events: DataFrame) -> DataFrame:
-    """Event rows and first-click rows as one relation keyed by (date, campaign)."""
-    rows = events.select(event_day(events).alias("date"), "compaign_id", "event_type",
-                         F.lit(False).alias("is_first_click"))
+def _daily_union(events: DataFrame, period: tuple[str, str] | None = None) -> DataFrame:
+    """Event rows and first-click rows as one relation keyed by (date, campaign).
+
+    With ``period`` the event rows are restricted to it by a plain timestamp
+    range (which Parquet can use to skip row groups); first clicks are still
+    found over all history and only then restricted to the period.
+    """
+    rows = events
+    if period is not None:
+        rows = rows.where(_in_period(rows, *period))
+    rows = rows.select(event_day(rows).alias("date"), "compaign_id", "event_type",
+                       F.lit(False).alias("is_first_click"))
     firsts = first_clicks(events).select(
         F.col("first_day").alias("date"), "compaign_id",
         F.lit(None).cast("string").alias("event_type"), F.lit(True).alias("is_first_click"))
+    if period is not None:
+        firsts = firsts.where(_day_between(F.col("date"), *period))
     return rows.unionByName(firsts)
 
 
-def metrics_daily_by_campaign(events: DataFrame) -> DataFrame:
-    """Daily metrics with the campaign kept: one row per (date, campaign) with any event."""
-    agg = (_daily_union(events)
-           .groupBy("date", "compaign_id")
+def _day_between(day, first_day: str, last_day: str):
+    return day.between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
+
+
+def _in_period(events: DataFrame, first_day: str, last_day: str):
+    """Rows whose UTC day lies in the period, as a range on the raw timestamp plus the exact day test."""
+    dtype = events.schema["event_date"].dataType
+    ts = F.col("event_date")
+    if isinstance(dtype, T.TimestampNTZType):
+        lo = F.to_timestamp_ntz(F.lit(f"{first_day} 00:00:00"))
+        hi = F.to_timestamp_ntz(F.lit(f"{last_day} 00:00:00")) + F.expr("INTERVAL 1 DAY")
+    else:
+        lo = F.timestamp_seconds(F.unix_date(F.to_date(F.lit(first_day))).cast("long") * 86400)
+        hi = F.timestamp_seconds((F.unix_date(F.to_date(F.lit(last_day))).cast("long") + 1) * 86400)
+    return (ts >= lo) & (ts < hi) & _day_between(event_day(events), first_day, last_day)
+
+
+def _aggregate_daily(union: DataFrame) -> DataFrame:
+    agg = (union.groupBy("date", "compaign_id")
            .agg(F.count_if("is_first_click").alias("unique_clicks"),
                 *[type_count(t).alias(name) for name, t in TYPE_TOTALS]))
     return agg.select(*DAILY_COLUMNS)
 
 
+def metrics_daily_by_campaign(events: DataFrame) -> DataFrame:
+    """Daily metrics with the campaign kept: one row per (date, campaign) with any event."""
+    return _aggregate_daily(_daily_union(events))
+
+
 def metrics_daily_rolling(events: DataFrame, keep_campaign: bool = False) -> DataFrame:
     """The daily metrics view: as ``metrics_daily_by_campaign`` with the campaign dropped.
 
@@ -116,12 +147,11 @@ def unique_clicks(events: DataFrame) -> DataFrame:
 def metrics_for_period(events: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Daily metrics for ``first_day`` to ``last_day``, first clicks judged over all history.
 
-    The date filter sits above the aggregate; Catalyst pushes it into the
-    event-count branch but cannot move it below the first-click aggregate,
-    which keeps the all-history rule.
+    Event rows are restricted to the period before they are counted (with a
+    timestamp range the Parquet scan can prune on); first clicks are found over
+    the whole history and only then restricted.
     """
-    daily = metrics_daily_by_campaign(events)
-    return daily.where(F.col("date").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
+    return _aggregate_daily(_daily_union(events, (first_day, last_day)))
 
 
 def daily_totals(events: DataFrame) -> DataFrame:
