@@ -138,3 +138,15 @@ def test_draw_date_span_ranges(spark, sf001):
                    | (F.datediff(F.lit("2026-06-30"), "drawn_start") < 0)
                    | (F.datediff("drawn_end", "drawn_start") < 10) | (F.datediff("drawn_end", "drawn_start") > 90))
     assert bad.count() == 0
+
+
+def test_blocked_and_window_ranking_agree(spark):
+    from inboxlens.operators.sampling import _draw_budget, _sample_round, dense_ordinal
+    pop = spark.range(3000).select((F.col("id") * 3).alias("m"))
+    numbered = dense_ordinal(pop, "m").withColumnRenamed("m", "member")
+    n = F.lit(3000).cast("long")
+    g = spark.createDataFrame([(1, 2500), (2, 40)], "_g long, _k long").withColumn("_m", _draw_budget(F.col("_k"), n))
+    a = _sample_round(g, numbered, n, 5, "t", 4, blocked=True)
+    b = _sample_round(g, numbered, n, 5, "t", 4, blocked=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() == 2540
