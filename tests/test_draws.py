@@ -150,3 +150,16 @@ def test_blocked_and_window_ranking_agree(spark):
     b = _sample_round(g, numbered, n, 5, "t", 4, blocked=False)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == 2540
+
+
+def test_copy_number_keeps_multiset(spark):
+    from inboxlens.operators.sampling import COPY_BLOCK, copy_number
+    rows = [(1, "a")] * (COPY_BLOCK + 5) + [(2, None)] * 3 + [(3, "c")]
+    df = spark.createDataFrame(rows, "k long, v string")
+    numbered = copy_number(df)
+    assert numbered.count() == len(rows)
+    got = {(r.k, r.v): (r.n, r.lo, r.hi, r.d) for r in numbered.groupBy("k", "v").agg(
+        F.count("*").alias("n"), F.min("copy_no").alias("lo"), F.max("copy_no").alias("hi"),
+        F.count_distinct("copy_no").alias("d")).collect()}
+    assert got == {(1, "a"): (COPY_BLOCK + 5, 1, COPY_BLOCK + 5, COPY_BLOCK + 5), (2, None): (3, 1, 3, 3),
+                   (3, "c"): (1, 1, 1, 1)}
