@@ -26,16 +26,24 @@ def _is(event_type: str) -> Column:
 
 
 def check_event_windows(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per campaign with events: rows outside its dates, undated rows and rows to unlisted contacts."""
+    """Per campaign with events: rows outside its dates, undated rows and rows to unlisted contacts.
+
+    Events are first combined to one row per (campaign, contact, UTC day), so
+    the joins with the campaign dates and the mailing lists see at most one
+    row per contact-day instead of every event.
+    """
+    ev = events.where(F.col("compaign_id").isNotNull())
+    per_day = (ev.groupBy("compaign_id", "contact_id", event_day(ev).alias("day"))
+               .agg(F.count(F.lit(1)).alias("_n")))
     dates = campaigns.select("compaign_id", "start_date", "end_date")
-    ev = events.select("compaign_id", "contact_id", "event_date").join(dates, "compaign_id")
-    day = event_day(events)
-    outside = F.col("event_date").isNotNull() & (
-        (day < F.col("start_date")) | (F.col("end_date").isNotNull() & (day > F.col("end_date"))))
-    per_pair = (ev.withColumn("_outside", F.coalesce(outside, F.lit(False)))
-                .groupBy("compaign_id", "contact_id")
-                .agg(F.count(F.lit(1)).alias("events"), F.count_if("_outside").alias("outside_window"),
-                     F.count_if(F.col("event_date").isNull()).alias("null_dates")))
+    dated = per_day.join(dates, "compaign_id")
+    outside = F.col("day").isNotNull() & (
+        (F.col("day") < F.col("start_date")) | (F.col("end_date").isNotNull() & (F.col("day") > F.col("end_date"))))
+    per_pair = (dated.groupBy("compaign_id", "contact_id")
+                .agg(F.sum("_n").alias("events"),
+                     F.coalesce(F.sum(F.when(F.coalesce(outside, F.lit(False)), F.col("_n"))), F.lit(0))
+                     .alias("outside_window"),
+                     F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("_n"))), F.lit(0)).alias("null_dates")))
     listed = (recipients(campaigns).where(F.col("contact_id").isNotNull())
               .select("compaign_id", "contact_id").distinct().withColumn("_listed", F.lit(True)))
     joined = per_pair.join(listed, ["compaign_id", "contact_id"], "left")
