@@ -309,17 +309,15 @@ def gen_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_subject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     campaigns = _table(spark, data_dir, "compaigns").select("compaign_id")
-    generated = text.persist_generated(text.generate_text(
-        campaigns, text.SUBJECT_PROMPT, "subject_line", ["compaign_id"], text.OfflineBackend(SEED),
-        single_line=True))
+    generated = text.generate_and_store(campaigns, text.SUBJECT_PROMPT, "subject_line", ["compaign_id"],
+                                        text.OfflineBackend(SEED), single_line=True)
     return generated.select("compaign_id", "subject_line")
 
 
 def generate_feedback_text(spark: SparkSession, data_dir: str) -> DataFrame:
     feedbacks = sampling.copy_number(_table(spark, data_dir, "feedbacks"))
-    generated = text.persist_generated(text.generate_text(
-        feedbacks, text.FEEDBACK_PROMPT, "feedbacks", ["compaign_id", "contact_id", "copy_no"],
-        text.OfflineBackend(SEED)))
+    generated = text.generate_and_store(feedbacks, text.FEEDBACK_PROMPT, "feedbacks",
+                                        ["compaign_id", "contact_id", "copy_no"], text.OfflineBackend(SEED))
     return generated.select("compaign_id", "feedbacks", "contact_id")
 
 
