@@ -254,3 +254,28 @@ def send_outcomes(events: DataFrame) -> DataFrame:
         outcome = F.when(cond, F.lit(label)) if outcome is None else outcome.when(cond, F.lit(label))
     return grouped.select("compaign_id", "contact_id", "date",
                           outcome.otherwise(F.lit("undelivered")).alias("outcome"), "sends")
+
+
+def campaign_summary(campaigns: DataFrame, events: DataFrame, issues: DataFrame, feedbacks: DataFrame) -> DataFrame:
+    """One dashboard row per campaign: attributes, list size, all-time funnel, complaints and replies.
+
+    Every fact table is aggregated to one row per campaign before the joins,
+    so the joins only ever see campaign-sized inputs.
+    """
+    totals = campaign_totals(events).drop("first_day", "last_day")
+    complaints = (issues.where(F.col("compaign_id").isNotNull()).groupBy("compaign_id")
+                  .agg(F.count(F.lit(1)).alias("complaints")))
+    reply = strip_ws("feedbacks")
+    replies = (feedbacks.where(F.col("compaign_id").isNotNull()).groupBy("compaign_id")
+               .agg(F.count_if(reply.isNotNull() & (F.length(reply) > 0)).alias("replies")))
+    base = campaigns.select("compaign_id", "campaign_name", "template", "start_date", "end_date",
+                            F.coalesce(F.size("mailing_list"), F.lit(0)).cast("int").alias("list_size"), "cost")
+    joined = base.join(totals, "compaign_id", "left").join(complaints, "compaign_id", "left") \
+        .join(replies, "compaign_id", "left")
+    zero = ["total_sent", "total_delivered", "total_opens", "total_clicks", "unique_clickers", "total_optouts",
+            "total_spam", "complaints", "replies"]
+    uc = F.coalesce(F.col("unique_clickers"), F.lit(0))
+    return joined.select(
+        "compaign_id", "campaign_name", "template", "start_date", "end_date", "list_size", "cost",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero],
+        F.when(uc > 0, F.col("cost") / uc).alias("cost_per_unique_click"))
