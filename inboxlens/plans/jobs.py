@@ -9,7 +9,6 @@ the driver.
 from __future__ import annotations
 
 import os
-import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from inboxlens.operators import checks, drawn, expand, funnel, metrics, reports, sampling, text
 from inboxlens import schemas
 from inboxlens.plans import catalog
-from inboxlens.session import run_folder
+from inboxlens.session import app_folder, run_key
 from inboxlens.sources import generate
 from inboxlens.streaming import ingest
 from inboxlens.streaming import metrics as stream_metrics
@@ -345,10 +344,9 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- catalog -------------------------------------------------------------------
 
-def job_namespace(spark: SparkSession, purpose: str) -> str:
-    """A catalog namespace private to this application run and job."""
-    app = re.sub(r"[^A-Za-z0-9]", "_", spark.sparkContext.applicationId)
-    return f"inboxlens_{purpose}_{app}".lower()
+def job_namespace(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """A catalog namespace private to this application, job and data folder."""
+    return f"inboxlens_{purpose}_{run_key(spark, data_dir)}"
 
 
 def _raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +358,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_events(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    ns = job_namespace(spark, purpose)
+    ns = job_namespace(spark, purpose, data_dir)
     catalog.create_namespace(spark, ns)
     catalog.persist_table(catalog.conform_schema(_raw_events(spark, data_dir), schemas.EVENTS),
                           f"{ns}.events", schemas.TABLE_COMMENTS["events"])
@@ -387,7 +385,7 @@ def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def comment_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = job_namespace(spark, "comment")
+    ns = job_namespace(spark, "comment", data_dir)
     catalog.create_namespace(spark, ns)
     rows = []
     for name, df in _source_tables(spark, data_dir).items():
@@ -400,13 +398,13 @@ def comment_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = job_namespace(spark, "publish")
+    ns = job_namespace(spark, "publish", data_dir)
     return catalog.publish_dataset(spark, ns, _source_tables(spark, data_dir))
 
 
 def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate a dataset sized like ``data_dir``'s tables, publish it, and read the metrics view."""
-    ns = job_namespace(spark, "generated")
+    ns = job_namespace(spark, "generated", data_dir)
     tables = generate.generate_dataset(spark, SEED, AS_OF, _dataset_sizes(spark, data_dir),
                                        partitions=_partitions(spark))
     catalog.publish_dataset(spark, ns, tables)
@@ -421,12 +419,13 @@ def event_files(data_dir: str) -> str:
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = job_namespace(spark, "ingest")
+    ns = job_namespace(spark, "ingest", data_dir)
     catalog.create_namespace(spark, ns)
     return ingest.ingest_events_stream(spark, event_files(data_dir), f"{ns}.events",
-                                       run_folder(spark, "ingest-checkpoint"))
+                                       app_folder(spark, "ingest-checkpoint", data_dir))
 
 
 def metrics_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_metrics.metrics_daily_stream(spark, event_files(data_dir), run_folder(spark, "metrics-state"),
-                                               run_folder(spark, "metrics-checkpoint"))
+    state = app_folder(spark, "metrics-state", data_dir)
+    return stream_metrics.metrics_daily_stream(spark, event_files(data_dir), state,
+                                               app_folder(spark, "metrics-checkpoint", data_dir))

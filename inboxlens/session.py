@@ -51,3 +51,22 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     import uuid
     root = checkpoint_root(spark)
     return os.path.join(root, "inboxlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def run_key(spark: SparkSession, source: str = "") -> str:
+    """A name part unique to this application and, when given, to a source path."""
+    import hashlib
+    import re
+    app = re.sub(r"[^A-Za-z0-9]", "_", spark.sparkContext.applicationId).lower()
+    if not source:
+        return app
+    return f"{app}_{hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:8]}"
+
+
+def app_folder(spark: SparkSession, purpose: str, source: str = "") -> str:
+    """A folder under the checkpoint root owned by this application, purpose and source.
+
+    Calling a job twice in one application on the same source finds the same
+    folder, so streaming jobs resume from their checkpoint instead of starting over.
+    """
+    return os.path.join(checkpoint_root(spark), "inboxlens", f"{purpose}-{run_key(spark, source)}")

@@ -73,7 +73,7 @@ def test_publish_dataset_rerun(spark, odd):
     tables = {r.table_name for r in listing}
     assert tables == set(schemas.TABLES) | {"metrics_daily_rolling"}
     assert all(r.comment for r in listing)
-    ns = jobs.job_namespace(spark, "publish")
+    ns = jobs.job_namespace(spark, "publish", odd)
     for name in schemas.TABLES:
         src = spark.read.parquet(f"{odd}/{'email_events' if name == 'events' else name}.parquet")
         assert spark.table(f"{ns}.{name}").count() == src.count()

@@ -78,3 +78,12 @@ def test_rerun_of_a_batch_is_idempotent(spark, odd):
     updater(early, 1)
     updater(early, 1)
     assert same_rows(stream_metrics.latest_metrics(spark, state), metrics.metrics_daily_by_campaign(events))
+
+
+def test_jobs_rerun_in_one_application(spark, sf0001):
+    first = jobs.ingest_events_stream(spark, sf0001).count()
+    again = jobs.ingest_events_stream(spark, sf0001).count()
+    assert first == again == spark.read.parquet(f"{sf0001}/email_events.parquet").count()
+    a = jobs.metrics_daily_stream(spark, sf0001)
+    b = jobs.metrics_daily_stream(spark, sf0001)
+    assert same_rows(a, b)
