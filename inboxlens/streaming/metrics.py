@@ -1,20 +1,20 @@
 """Daily campaign metrics maintained incrementally from an event stream.
 
-Two small states are kept, each rewritten per micro-batch as a new version
-under the state folder:
+Two streaming aggregations keep their running values in Spark's state store:
 
-* ``counts``  the six type totals per (UTC day, campaign);
-* ``firsts``  per (campaign, contact) that clicked: the earliest click time
+* day totals: the six type counts per (UTC day, campaign);
+* first clicks: per (campaign, contact) that clicked, the earliest click time
   and whether a click without a timestamp was seen (which ranks first).
 
-A micro-batch merges its own partial aggregates into the previous version
-(sums for counts, minimum for first clicks) and writes version ``batch_id``;
-the metrics table of that version is the counts joined with the number of
-first clicks per day.  Late rows, even weeks late, land in their own day, and a
-late click earlier than a known first click moves that unique click to the
-earlier day; nothing is dropped for lateness.  A batch rerun after a failure
-reads the same previous version and overwrites the same new one, so the final
-result neither loses nor double-counts rows.
+No watermark is set, so late rows, even weeks late, are counted in their own
+day and a late click earlier than a known first click moves that unique
+click to the earlier day; nothing is dropped for lateness.  Both run in
+update mode, so each micro-batch emits only the keys it changed, with their
+full current values; the sink writes those rows into a change log folder
+named after the batch.  A batch replayed after a failure rewrites the same
+folder with the same rows, so the result is exactly once.  Work per batch is
+proportional to the batch; reading the metrics compacts the change logs (the
+latest value per key) and joins the totals with the first clicks per day.
 """
 
 from __future__ import annotations
@@ -29,90 +29,79 @@ from inboxlens.operators.metrics import DAILY_COLUMNS, TYPE_TOTALS, type_count
 from inboxlens.streaming.ingest import event_stream
 
 TOTALS = [name for name, _ in TYPE_TOTALS]
+COUNT_KEYS = ["date", "compaign_id"]
+FIRST_KEYS = ["compaign_id", "contact_id"]
 
 
-def _version(root: str, kind: str, batch_id: int) -> str:
-    return os.path.join(root, kind, f"v={batch_id:012d}")
-
-
-def _partial_counts(batch: DataFrame) -> DataFrame:
-    return (batch.groupBy(event_day(batch).alias("date"), "compaign_id")
+def day_totals(events: DataFrame) -> DataFrame:
+    """Running six type totals per (UTC day, campaign)."""
+    return (events.groupBy(event_day(events).alias("date"), "compaign_id")
             .agg(*[type_count(t).alias(n) for n, t in TYPE_TOTALS]))
 
 
-def _partial_firsts(batch: DataFrame) -> DataFrame:
-    return (batch.where(F.col("event_type") == "click").groupBy("compaign_id", "contact_id")
+def click_firsts(events: DataFrame) -> DataFrame:
+    """Running earliest click per (campaign, contact), with a flag for clicks without time."""
+    return (events.where(F.col("event_type") == "click").groupBy(*FIRST_KEYS)
             .agg(F.min("event_date").alias("first_click"),
                  F.max(F.col("event_date").isNull()).alias("null_click")))
 
 
+class ChangeLog:
+    """``foreachBatch`` sink writing a batch's changed rows to ``root/batch=<id>``."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id:012d}"))
+
+
+def latest_values(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The newest row per key over all batches of a change log."""
+    log = spark.read.parquet(root)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def daily_from_state(counts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Daily metrics per (date, campaign) from the two states."""
-    first_day = F.when(F.col("null_click"), F.lit(None).cast("date")).otherwise(
-        utc_day(F.col("first_click")))
-    uniques = (firsts.select(first_day.alias("date"), "compaign_id")
-               .groupBy("date", "compaign_id").agg(F.count(F.lit(1)).alias("unique_clicks")))
-    joined = counts.join(uniques, [counts.date.eqNullSafe(uniques.date),
-                                   counts.compaign_id.eqNullSafe(uniques.compaign_id)], "left")
-    return joined.select(counts.date, counts.compaign_id,
-                         F.coalesce(uniques.unique_clicks, F.lit(0)).alias("unique_clicks"),
-                         *[counts[c] for c in TOTALS]).select(*DAILY_COLUMNS)
-
-
-class DailyMetricsUpdater:
-    """``foreachBatch`` function merging each micro-batch into versioned states."""
-
-    def __init__(self, state_root: str):
-        self.state_root = state_root
-
-    def _previous(self, spark: SparkSession, kind: str, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        return spark.read.parquet(_version(self.state_root, kind, batch_id - 1))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = _partial_counts(batch)
-        firsts = _partial_firsts(batch)
-        prev_counts = self._previous(spark, "counts", batch_id)
-        prev_firsts = self._previous(spark, "firsts", batch_id)
-        if prev_counts is not None:
-            counts = (prev_counts.unionByName(counts).groupBy("date", "compaign_id")
-                      .agg(*[F.sum(c).cast("long").alias(c) for c in TOTALS]))
-            firsts = (prev_firsts.unionByName(firsts).groupBy("compaign_id", "contact_id")
-                      .agg(F.min("first_click").alias("first_click"), F.max("null_click").alias("null_click")))
-        counts.write.mode("overwrite").parquet(_version(self.state_root, "counts", batch_id))
-        firsts.write.mode("overwrite").parquet(_version(self.state_root, "firsts", batch_id))
-        stored_counts = spark.read.parquet(_version(self.state_root, "counts", batch_id))
-        stored_firsts = spark.read.parquet(_version(self.state_root, "firsts", batch_id))
-        (daily_from_state(stored_counts, stored_firsts).write.mode("overwrite")
-         .parquet(_version(self.state_root, "metrics", batch_id)))
+    """Daily metrics per (date, campaign) from day totals and first clicks."""
+    first_day = F.when(F.col("null_click"), F.lit(None).cast("date")).otherwise(utc_day(F.col("first_click")))
+    rows = counts.select(*COUNT_KEYS, *TOTALS, F.lit(0).cast("long").alias("unique_clicks"))
+    firsts_rows = firsts.select(first_day.alias("date"), "compaign_id",
+                                *[F.lit(0).cast("long").alias(c) for c in TOTALS],
+                                F.lit(1).cast("long").alias("unique_clicks"))
+    merged = rows.unionByName(firsts_rows).groupBy(*COUNT_KEYS).agg(
+        *[F.sum(c).cast("long").alias(c) for c in TOTALS + ["unique_clicks"]])
+    return merged.select(*DAILY_COLUMNS)
 
 
 def latest_metrics(spark: SparkSession, state_root: str) -> DataFrame:
-    """The metrics table of the newest completed version."""
-    metrics_root = os.path.join(state_root, "metrics")
+    """The daily metrics as of the last completed micro-batch."""
+    counts = latest_values(spark, os.path.join(state_root, "day_totals"), COUNT_KEYS)
+    firsts_root = os.path.join(state_root, "first_clicks")
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(metrics_root)
+    path = jvm.org.apache.hadoop.fs.Path(firsts_root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
     if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(name)
-    if not done:
-        raise FileNotFoundError(f"no completed metrics version under {metrics_root}")
-    return spark.read.parquet(os.path.join(metrics_root, max(done)))
+        firsts = latest_values(spark, firsts_root, FIRST_KEYS)
+    else:
+        firsts = spark.createDataFrame([], "compaign_id bigint, contact_id bigint, first_click timestamp, "
+                                           "null_click boolean")
+    return daily_from_state(counts, firsts)
 
 
 def metrics_daily_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every event file now under ``source`` and return the up-to-date daily metrics."""
-    query = (event_stream(spark, source, max_files_per_trigger).writeStream
-             .foreachBatch(DailyMetricsUpdater(state_root))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    events = event_stream(spark, source, max_files_per_trigger)
+    queries = []
+    for name, frame in (("day_totals", day_totals(events)), ("first_clicks", click_firsts(events))):
+        queries.append(frame.writeStream.outputMode("update")
+                       .foreachBatch(ChangeLog(os.path.join(state_root, name)))
+                       .option("checkpointLocation", os.path.join(checkpoint, name))
+                       .trigger(availableNow=True)
+                       .start())
+    for q in queries:
+        q.awaitTermination()
     return latest_metrics(spark, state_root)

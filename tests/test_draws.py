@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.functions import draws, vocab
 from inboxlens.functions.columns import weighted_choice
-from inboxlens.operators import drawn, sampling
+from inboxlens.operators import sampling
 from inboxlens.operators.sql import load
 from inboxlens.plans import jobs
 

@@ -68,16 +68,21 @@ def test_stream_metrics_with_late_rows_and_restart(spark, odd):
     assert same_rows(result, metrics.metrics_daily_by_campaign(events))
 
 
-def test_rerun_of_a_batch_is_idempotent(spark, odd):
+def test_replayed_batch_is_idempotent(spark, odd):
     events = spark.read.parquet(f"{odd}/email_events.parquet")
     is_early = F.coalesce(F.col("event_date") < F.lit("2025-06-01").cast("timestamp"), F.lit(False))
     early, late = events.where(is_early), events.where(~is_early)
     state = tempfile.mkdtemp(prefix="state-")
-    updater = stream_metrics.DailyMetricsUpdater(state)
-    updater(late, 0)
-    updater(early, 1)
-    updater(early, 1)
+    totals = stream_metrics.ChangeLog(os.path.join(state, "day_totals"))
+    firsts = stream_metrics.ChangeLog(os.path.join(state, "first_clicks"))
+    # batch 0 sees the late half, batch 1 everything; batch 1 is written twice as after a failure
+    totals(stream_metrics.day_totals(late), 0)
+    firsts(stream_metrics.click_firsts(late), 0)
+    for _ in range(2):
+        totals(stream_metrics.day_totals(events), 1)
+        firsts(stream_metrics.click_firsts(events), 1)
     assert same_rows(stream_metrics.latest_metrics(spark, state), metrics.metrics_daily_by_campaign(events))
+    assert early.count() + late.count() == events.count()
 
 
 def test_jobs_rerun_in_one_application(spark, sf0001):
