@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions import vocab
@@ -234,15 +234,21 @@ FUNNEL_RATES = [("undelivered", 0.2), ("spam", 0.032), ("unopened", 0.1536), ("o
 
 
 def _frequency_check(values: DataFrame, check: str, expected: list[tuple[str, float]]) -> DataFrame:
-    """Observed share of each expected value of column ``value`` against its probability."""
+    """Observed share of each expected value of column ``value`` against its probability.
+
+    The sample size is the sum of the per-value counts, unexpected values
+    included (a window over the small joined count table), so the values are
+    scanned once.
+    """
     spark = values.sparkSession
     total = float(sum(p for _, p in expected))
     exp = spark.createDataFrame([(v, float(p) / total) for v, p in expected], "value string, expected double")
     counts = values.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("hits"))
-    n = values.where(F.col("value").isNotNull()).select(F.count(F.lit(1))).scalar()
-    joined = exp.join(counts, "value", "left").withColumn("n", n)
+    both = exp.join(counts, "value", "full_outer").withColumn(
+        "n", F.coalesce(F.sum("hits").over(Window.partitionBy()), F.lit(0)))
+    joined = both.where(F.col("expected").isNotNull())
     hits = F.coalesce(F.col("hits"), F.lit(0))
-    observed = hits / F.col("n")
+    observed = F.when(F.col("n") > 0, hits / F.col("n"))
     se = F.sqrt(F.col("expected") * (F.lit(1.0) - F.col("expected")) / F.col("n"))
     z = F.when(se > 0, (observed - F.col("expected")) / se)
     return joined.select(F.lit(check).alias("check"), "value", F.col("n").cast("long").alias("n"),
