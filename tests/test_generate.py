@@ -170,3 +170,32 @@ def test_clicks_use_the_campaign_assets(dataset, spark):
     assert joined.where(~F.array_contains("click_targets", F.col("target")) | (F.col("cta") != F.col("asset_cta"))).count() == 0
     sizes = [r.n for r in assets.select(F.size("click_targets").alias("n")).collect()]
     assert all(5 <= n <= 20 for n in sizes)
+
+
+def test_emitted_rows_follow_outcomes(spark, sf0001):
+    from inboxlens.operators.expand import send_schedule
+    camps = funnel.with_click_assets(spark.read.parquet(f"{sf0001}/compaigns.parquet"), 42)
+    labelled = funnel.funnel_outcome(send_schedule(camps, 4, keep=["n_targets", "cta"]), 42).cache()
+    events = funnel.emit_funnel_events(labelled, 42)
+    per_outcome = {r.outcome: r["count"] for r in labelled.groupBy("outcome").count().collect()}
+    expected = sum(n * len(funnel.OUTCOME_EVENTS[o]) for o, n in per_outcome.items())
+    assert events.count() == expected
+    assert events.select("event_id").distinct().count() == expected
+    times = events.select("event_type", F.hour("event_date").alias("h"), F.minute("event_date").alias("m"))
+    for et, ((h0, h1), (m0, m1)) in funnel.EVENT_TIMES.items():
+        bad = times.where((F.col("event_type") == et) & ~(F.col("h").between(h0, h1) & F.col("m").between(m0, m1)))
+        assert bad.count() == 0, et
+
+
+def test_generate_and_publish_round_trip(spark, sf0001):
+    from inboxlens.plans import jobs
+    view = jobs.generate_and_publish(spark, sf0001)
+    ns = jobs.job_namespace(spark, "generated", sf0001)
+    expected = metrics.metrics_daily_rolling(spark.table(f"{ns}.events"))
+    assert same_rows(view, expected)
+    sizes = {name: spark.table(f"{ns}.{name}").count() for name in ["prospects", "compaigns", "feedbacks", "issues"]}
+    src = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ["prospects", "compaigns", "feedbacks", "issues"]}
+    assert sizes["prospects"] == src["prospects"].select("prospect_id").distinct().count()
+    assert sizes["compaigns"] == src["compaigns"].count()
+    assert sizes["feedbacks"] == src["feedbacks"].count()
+    assert sizes["issues"] == src["issues"].count()
