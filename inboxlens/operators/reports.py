@@ -241,13 +241,16 @@ OUTCOME_ORDER = [("opt-out", "optout_click"), ("click", "click"), ("open only",
 
 
 def send_outcomes(events: DataFrame) -> DataFrame:
-    """Label each send (campaign, contact, day) with the deepest funnel outcome its events reached."""
+    """Label each send (campaign, contact, day) with the deepest funnel outcome its events reached.
+
+    ``sends`` counts distinct ``sent`` event ids, so redelivered copies change nothing.
+    """
     known = events.where(F.col("event_type").isin(
         "sent", "delivered", "spam", "html_open", "optout_click", "click"))
     ev = _complete(known)
     grouped = ev.groupBy("compaign_id", "contact_id", event_day(ev).alias("date")).agg(
         *[F.max(_is(t)).alias(f"_{i}") for i, (_, t) in enumerate(OUTCOME_ORDER)],
-        type_count("sent").alias("sends"))
+        F.count_distinct(F.when(_is("sent"), F.col("event_id"))).alias("sends"))
     outcome = None
     for i, (label, _) in enumerate(OUTCOME_ORDER):
         cond = F.col(f"_{i}")
