@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.functions.columns import event_day, strip_ws
+from inboxlens.functions.columns import event_day, metadata_entry_col, strip_ws
 from inboxlens.operators.expand import expand_date_range
 from inboxlens.operators.metrics import TYPE_TOTALS, type_count
 
@@ -141,11 +141,6 @@ def feedback_by_campaign(feedbacks: DataFrame) -> DataFrame:
                  F.avg(F.when(nonempty, F.length(reply))).alias("avg_chars")))
 
 
-def metadata_entry(key: str, column: str = "metadata") -> Column:
-    """Value of ``key`` in a map column, null when the map is null or lacks it."""
-    return F.try_element_at(F.col(column), F.lit(key))
-
-
 def top_click_targets(events: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most clicked targets per campaign; ties go to the smaller target string.
 
@@ -153,7 +148,7 @@ def top_click_targets(events: DataFrame, k: int = 3) -> DataFrame:
     before the shuffle and a hot campaign never sends all its targets to one task.
     """
     clicks = (events.where(_is("click") & F.col("compaign_id").isNotNull())
-              .select("compaign_id", metadata_entry("target").alias("target"))
+              .select("compaign_id", metadata_entry_col("metadata", "target").alias("target"))
               .where(F.col("target").isNotNull()))
     counted = clicks.groupBy("compaign_id", "target").agg(F.count(F.lit(1)).alias("clicks"))
     w = Window.partitionBy("compaign_id").orderBy(F.col("clicks").desc(), F.col("target").asc())
@@ -163,7 +158,7 @@ def top_click_targets(events: DataFrame, k: int = 3) -> DataFrame:
 
 def cta_clicks(events: DataFrame) -> DataFrame:
     """Clicks, campaigns and clickers by call-to-action type (null when absent)."""
-    clicks = events.where(_is("click")).select("compaign_id", "contact_id", metadata_entry("cta").alias("cta"))
+    clicks = events.where(_is("click")).select("compaign_id", "contact_id", metadata_entry_col("metadata", "cta").alias("cta"))
     return (clicks.groupBy("cta")
             .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("compaign_id").alias("campaigns"),
                  F.count_distinct("contact_id").alias("clickers")))

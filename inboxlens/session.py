@@ -46,13 +46,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the checkpoint root for one run of a job."""
-    import uuid
-    root = checkpoint_root(spark)
-    return os.path.join(root, "inboxlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
 def run_key(spark: SparkSession, source: str = "") -> str:
     """A name part unique to this application and, when given, to a source path."""
     import hashlib
