@@ -13,8 +13,10 @@ update mode, so each micro-batch emits only the keys it changed, with their
 full current values; the sink writes those rows into a change log folder
 named after the batch.  A batch replayed after a failure rewrites the same
 folder with the same rows, so the result is exactly once.  Work per batch is
-proportional to the batch; reading the metrics compacts the change logs (the
-latest value per key) and joins the totals with the first clicks per day.
+proportional to the batch; every few batches the sink also writes a
+snapshot of the latest value per key, and reading the metrics combines the
+newest snapshot with the batches after it, then joins the totals with the
+first clicks per day.
 """
 
 from __future__ import annotations
@@ -47,21 +49,65 @@ def click_firsts(events: DataFrame) -> DataFrame:
 
 
 class ChangeLog:
-    """``foreachBatch`` sink writing a batch's changed rows to ``root/batch=<id>``."""
+    """``foreachBatch`` sink writing a batch's changed rows to ``root/batch=<id>``.
 
-    def __init__(self, root: str):
+    Every ``snapshot_every`` batches it also writes ``root/snapshot=<id>``: the
+    latest value per key up to that batch, so reads combine the newest
+    snapshot with the few batches after it instead of the whole log.  Both
+    writes replace their folder, so a replayed batch leaves the same files.
+    """
+
+    def __init__(self, root: str, keys: list[str], snapshot_every: int = 20):
         self.root = root
+        self.keys = keys
+        self.snapshot_every = snapshot_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id:012d}"))
+        if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
+            spark = changed.sparkSession
+            snapshot = latest_values(spark, self.root, self.keys, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(os.path.join(self.root, f"snapshot={batch_id:012d}"))
 
 
-def latest_values(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The newest row per key over all batches of a change log."""
-    log = spark.read.parquet(root)
+def _listing(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
+    """Batch ids and snapshot ids found under a change-log folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches, snapshots = [], []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if done and name.startswith("batch="):
+                batches.append(int(name.split("=", 1)[1]))
+            elif done and name.startswith("snapshot="):
+                snapshots.append(int(name.split("=", 1)[1]))
+    return sorted(batches), sorted(snapshots)
+
+
+def latest_values(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    """The newest row per key of a change log, up to batch ``upto``; None when the log is empty."""
+    batches, snapshots = _listing(spark, root)
+    if upto is not None:
+        batches = [b for b in batches if b <= upto]
+        snapshots = [b for b in snapshots if b <= upto]
+    base = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(os.path.join(root, f"snapshot={base:012d}")))
+    later = [os.path.join(root, f"batch={b:012d}") for b in batches if b > base]
+    if later:
+        parts.append(spark.read.option("basePath", root).parquet(*later)
+                     .withColumn("batch", F.col("batch").cast("long")))
+    if not parts:
+        return None
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in log.columns if c not in keys and c != "batch"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"),
+                                    F.max("batch").alias("batch"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "batch")
 
 
 def daily_from_state(counts: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -79,26 +125,24 @@ def daily_from_state(counts: DataFrame, firsts: DataFrame) -> DataFrame:
 def latest_metrics(spark: SparkSession, state_root: str) -> DataFrame:
     """The daily metrics as of the last completed micro-batch."""
     counts = latest_values(spark, os.path.join(state_root, "day_totals"), COUNT_KEYS)
-    firsts_root = os.path.join(state_root, "first_clicks")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(firsts_root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        firsts = latest_values(spark, firsts_root, FIRST_KEYS)
-    else:
+    firsts = latest_values(spark, os.path.join(state_root, "first_clicks"), FIRST_KEYS)
+    if counts is None:
+        raise FileNotFoundError(f"no completed micro-batch under {state_root}")
+    if firsts is None:
         firsts = spark.createDataFrame([], "compaign_id bigint, contact_id bigint, first_click timestamp, "
                                            "null_click boolean")
-    return daily_from_state(counts, firsts)
+    return daily_from_state(counts.drop("batch"), firsts.drop("batch"))
 
 
 def metrics_daily_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, snapshot_every: int = 20) -> DataFrame:
     """Process every event file now under ``source`` and return the up-to-date daily metrics."""
     events = event_stream(spark, source, max_files_per_trigger)
     queries = []
-    for name, frame in (("day_totals", day_totals(events)), ("first_clicks", click_firsts(events))):
+    for name, frame, keys in (("day_totals", day_totals(events), COUNT_KEYS),
+                              ("first_clicks", click_firsts(events), FIRST_KEYS)):
         queries.append(frame.writeStream.outputMode("update")
-                       .foreachBatch(ChangeLog(os.path.join(state_root, name)))
+                       .foreachBatch(ChangeLog(os.path.join(state_root, name), keys, snapshot_every))
                        .option("checkpointLocation", os.path.join(checkpoint, name))
                        .trigger(availableNow=True)
                        .start())

@@ -62,9 +62,10 @@ def test_stream_metrics_with_late_rows_and_restart(spark, odd):
     os.makedirs(source)
     state, ckpt = os.path.join(work, "state"), os.path.join(work, "checkpoint")
     _land(paths, source, 1)
-    stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1)
+    stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1, snapshot_every=2)
     _land(paths, source, 4)
-    result = stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1)
+    result = stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1,
+                                                 snapshot_every=2)
     assert same_rows(result, metrics.metrics_daily_by_campaign(events))
 
 
@@ -73,14 +74,19 @@ def test_replayed_batch_is_idempotent(spark, odd):
     is_early = F.coalesce(F.col("event_date") < F.lit("2025-06-01").cast("timestamp"), F.lit(False))
     early, late = events.where(is_early), events.where(~is_early)
     state = tempfile.mkdtemp(prefix="state-")
-    totals = stream_metrics.ChangeLog(os.path.join(state, "day_totals"))
-    firsts = stream_metrics.ChangeLog(os.path.join(state, "first_clicks"))
+    totals = stream_metrics.ChangeLog(os.path.join(state, "day_totals"), stream_metrics.COUNT_KEYS, 2)
+    firsts = stream_metrics.ChangeLog(os.path.join(state, "first_clicks"), stream_metrics.FIRST_KEYS, 2)
     # batch 0 sees the late half, batch 1 everything; batch 1 is written twice as after a failure
     totals(stream_metrics.day_totals(late), 0)
     firsts(stream_metrics.click_firsts(late), 0)
     for _ in range(2):
         totals(stream_metrics.day_totals(events), 1)
         firsts(stream_metrics.click_firsts(events), 1)
+    assert os.path.exists(os.path.join(state, "day_totals", f"snapshot={1:012d}", "_SUCCESS"))
+    assert same_rows(stream_metrics.latest_metrics(spark, state), metrics.metrics_daily_by_campaign(events))
+    # a later batch on top of the snapshot repeats the full values; the result stays the same
+    totals(stream_metrics.day_totals(events), 2)
+    firsts(stream_metrics.click_firsts(events), 2)
     assert same_rows(stream_metrics.latest_metrics(spark, state), metrics.metrics_daily_by_campaign(events))
     assert early.count() + late.count() == events.count()
 
