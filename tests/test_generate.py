@@ -121,7 +121,7 @@ def test_same_rows_for_any_partitioning(spark):
     sizes = generate.DatasetSizes(prospects=4, campaigns=3, feedbacks=2, issues=5)
     a = generate.generate_dataset(spark, seed=2, as_of="2024-06-30", sizes=sizes, partitions=1)
     b = generate.generate_dataset(spark, seed=2, as_of="2024-06-30", sizes=sizes, partitions=6)
-    for name in ["contacts", "events", "issues", "feedbacks"]:
+    for name in ["contacts", "compaigns", "events", "issues", "feedbacks"]:
         assert same_rows(a[name], b[name]), name
     c = generate.generate_dataset(spark, seed=3, as_of="2024-06-30", sizes=sizes, partitions=1)
     assert a["contacts"].exceptAll(c["contacts"]).count() > 0
