@@ -133,17 +133,26 @@ def _groupable(df: DataFrame) -> DataFrame:
 
 
 def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    """Rows, distinct, null and repeated keys, and exact copies of one table."""
+    """Rows, distinct, null and repeated keys, and exact copies of one table.
+
+    Only rows whose key is repeated or null can be copies of another row, so
+    whole rows are compared among those rows alone; the rest of the table is
+    never shuffled as whole rows.
+    """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     keys = per_key.agg(
         F.sum("_n").cast("long").alias("rows"),
         F.count_if(F.col(key).isNotNull()).alias("distinct_keys"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"))
-    distinct_rows = _groupable(df).distinct().select(F.count(F.lit(1))).scalar()
+    shared = per_key.where(F.col("_n") > 1).select(key)
+    candidates = (df.join(shared, key, "left_semi")
+                  .unionByName(df.where(F.col(key).isNull())))
+    rows_in = candidates.select(F.count(F.lit(1))).scalar()
+    distinct_in = _groupable(candidates).distinct().select(F.count(F.lit(1))).scalar()
     return keys.select(
         F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "rows", "distinct_keys",
-        "null_keys", "repeated_keys", (F.col("rows") - distinct_rows).alias("exact_copies"))
+        "null_keys", "repeated_keys", (rows_in - distinct_in).alias("exact_copies"))
 
 
 def check_unique_keys(prospects: DataFrame, contacts: DataFrame, campaigns: DataFrame,
