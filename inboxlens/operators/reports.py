@@ -158,7 +158,8 @@ def top_click_targets(events: DataFrame, k: int = 3) -> DataFrame:
 
 def cta_clicks(events: DataFrame) -> DataFrame:
     """Clicks, campaigns and clickers by call-to-action type (null when absent)."""
-    clicks = events.where(_is("click")).select("compaign_id", "contact_id", metadata_entry_col("metadata", "cta").alias("cta"))
+    clicks = events.where(_is("click")).select("compaign_id", "contact_id",
+                                               metadata_entry_col("metadata", "cta").alias("cta"))
     return (clicks.groupBy("cta")
             .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("compaign_id").alias("campaigns"),
                  F.count_distinct("contact_id").alias("clickers")))
