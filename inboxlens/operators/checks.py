@@ -148,11 +148,12 @@ def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     shared = per_key.where(F.col("_n") > 1).select(key)
     candidates = (df.join(shared, key, "left_semi")
                   .unionByName(df.where(F.col(key).isNull())))
-    rows_in = candidates.select(F.count(F.lit(1))).scalar()
-    distinct_in = _groupable(candidates).distinct().select(F.count(F.lit(1))).scalar()
+    whole = _groupable(candidates)
+    per_row = whole.groupBy(*whole.columns).agg(F.count(F.lit(1)).alias("_c"))
+    copies = per_row.select(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long")).scalar()
     return keys.select(
         F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "rows", "distinct_keys",
-        "null_keys", "repeated_keys", (rows_in - distinct_in).alias("exact_copies"))
+        "null_keys", "repeated_keys", copies.alias("exact_copies"))
 
 
 def check_unique_keys(prospects: DataFrame, contacts: DataFrame, campaigns: DataFrame,
