@@ -77,6 +77,8 @@ def test_publish_dataset_rerun(spark, odd):
     for name in schemas.TABLES:
         src = spark.read.parquet(f"{odd}/{'email_events' if name == 'events' else name}.parquet")
         assert spark.table(f"{ns}.{name}").count() == src.count()
+    from inboxlens.sources.files import read_table
+    assert read_table(spark, ns, "events").count() == spark.read.parquet(f"{odd}/email_events.parquet").count()
     events_cols = [(r.position, r.col_name) for r in listing if r.table_name == "events"]
     assert sorted(events_cols) == list(enumerate([f.name for f in schemas.EVENTS.fields], start=1))
 
