@@ -278,3 +278,20 @@ def campaign_summary(campaigns: DataFrame, events: DataFrame, issues: DataFrame,
         "compaign_id", "campaign_name", "template", "start_date", "end_date", "list_size", "cost",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in zero],
         F.when(uc > 0, F.col("cost") / uc).alias("cost_per_unique_click"))
+
+
+def contact_journey(events: DataFrame) -> DataFrame:
+    """Per (campaign, contact): the deepest outcome of each mailing day, in date order.
+
+    Built on ``send_outcomes``; a journey holds at most one entry per calendar
+    day, so its length is bounded by the campaign's duration, not by the
+    number of events.
+    """
+    daily = send_outcomes(events)
+    per_pair = daily.groupBy("compaign_id", "contact_id").agg(
+        F.array_sort(F.collect_list(F.struct("date", "outcome"))).alias("_days"),
+        F.sum("sends").cast("long").alias("sends"),
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    return per_pair.select("compaign_id", "contact_id", "sends", "first_day", "last_day",
+                           F.transform("_days", lambda d: d["outcome"]).alias("journey"),
+                           F.element_at("_days", -1)["outcome"].alias("last_outcome"))

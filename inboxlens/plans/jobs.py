@@ -146,6 +146,10 @@ def send_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.send_outcomes(_events(spark, data_dir))
 
 
+def contact_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.contact_journey(_events(spark, data_dir))
+
+
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.campaign_summary(_table(spark, data_dir, "compaigns"), _events(spark, data_dir),
                                     _table(spark, data_dir, "issues"), _table(spark, data_dir, "feedbacks"))

@@ -10,7 +10,7 @@ ORACLE_JOBS = ["campaign_totals", "campaign_rates", "cost_per_unique_click", "fu
                "funnel_by_department", "funnel_by_device", "funnel_by_template", "complaints_by_campaign",
                "feedback_by_campaign", "top_click_targets", "cta_clicks", "first_click_delay",
                "prospect_engagement", "optout_flag_mismatch", "sends_after_optout",
-               "active_campaigns_per_day", "send_outcomes", "campaign_summary"]
+               "active_campaigns_per_day", "send_outcomes", "campaign_summary", "contact_journey"]
 
 
 @pytest.mark.parametrize("name", ORACLE_JOBS)
