@@ -243,49 +243,55 @@ FUNNEL_RATES = [("undelivered", 0.2), ("spam", 0.032), ("unopened", 0.1536), ("o
                 ("click", 0.165888), ("open only", 0.387072)]
 
 
-def _frequency_check(values: DataFrame, check: str, expected: list[tuple[str, float]]) -> DataFrame:
-    """Observed share of each expected value of column ``value`` against its probability.
-
-    The sample size is the sum of the per-value counts, unexpected values
-    included (a window over the small joined count table), so the values are
-    scanned once.
-    """
-    spark = values.sparkSession
-    total = float(sum(p for _, p in expected))
-    exp = spark.createDataFrame([(v, float(p) / total) for v, p in expected], "value string, expected double")
-    counts = values.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("hits"))
-    both = exp.join(counts, "value", "full_outer").withColumn(
-        "n", F.coalesce(F.sum("hits").over(Window.partitionBy()), F.lit(0)))
-    joined = both.where(F.col("expected").isNotNull())
-    hits = F.coalesce(F.col("hits"), F.lit(0))
-    observed = F.when(F.col("n") > 0, hits / F.col("n"))
-    se = F.sqrt(F.col("expected") * (F.lit(1.0) - F.col("expected")) / F.col("n"))
-    z = F.when(se > 0, (observed - F.col("expected")) / se)
-    return joined.select(F.lit(check).alias("check"), "value", F.col("n").cast("long").alias("n"),
-                         hits.cast("long").alias("hits"), "expected", observed.alias("observed"),
-                         z.alias("z_score"), F.coalesce(F.abs(z) <= 5, F.lit(False)).alias("within_5se"))
+def _checked_values(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """One ``(check, value)`` row per checked column of each row: a single scan of ``df``."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("check"), col.cast("string").alias("value"))
+                      for name, col in checks.items()])
+    return df.select(F.inline(pairs))
 
 
 def check_distributions(contacts: DataFrame, campaigns: DataFrame, events: DataFrame,
                         issues: DataFrame) -> DataFrame:
     """Observed frequencies of generated categories and funnel outcomes against their stated weights.
 
-    One row per (check, value) with the sample size, observed share, expected
-    share, z-score and whether it lies within five standard errors.
+    One row per (check, value) with the sample size (non-null values of the
+    check, unexpected ones included), hits, observed share, expected share,
+    z-score and whether it lies within five standard errors.  Each table is
+    scanned once; all checks share one aggregate and one join with the small
+    table of expected shares.
     """
-    parts = [
-        _frequency_check(contacts.select(F.col("source").alias("value")), "contacts.source", vocab.SOURCES),
-        _frequency_check(contacts.select(F.col("device").alias("value")), "contacts.device", vocab.DEVICES),
-        _frequency_check(contacts.select(F.col("department").alias("value")), "contacts.department",
-                         [(d, 1) for d in vocab.DEPARTMENTS]),
-        _frequency_check(campaigns.select(F.col("template").alias("value")), "compaigns.template",
-                         [(f"Template {i}", 1) for i in range(vocab.N_TEMPLATES)]),
-        _frequency_check(issues.select(F.explode("complaint_type").alias("value")), "issues.complaint_type",
-                         vocab.COMPLAINT_TYPES),
-        _frequency_check(send_outcomes(events).select(F.col("outcome").alias("value")),
-                         "email_events.outcome", FUNNEL_RATES),
-        _frequency_check(events.where(_is("click"))
-                         .select(metadata_entry_col("metadata", "cta").alias("value")),
-                         "email_events.cta", vocab.CTAS),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    spark = contacts.sparkSession
+    expected = {
+        "contacts.source": vocab.SOURCES,
+        "contacts.device": vocab.DEVICES,
+        "contacts.department": [(d, 1) for d in vocab.DEPARTMENTS],
+        "compaigns.template": [(f"Template {i}", 1) for i in range(vocab.N_TEMPLATES)],
+        "issues.complaint_type": vocab.COMPLAINT_TYPES,
+        "email_events.outcome": FUNNEL_RATES,
+        "email_events.cta": vocab.CTAS,
+    }
+    rows = []
+    for check, weights in expected.items():
+        total = float(sum(w for _, w in weights))
+        rows += [(check, v, float(w) / total) for v, w in weights]
+    exp = spark.createDataFrame(rows, "check string, value string, expected double")
+    values = reduce(DataFrame.unionByName, [
+        _checked_values(contacts, {"contacts.source": F.col("source"), "contacts.device": F.col("device"),
+                                   "contacts.department": F.col("department")}),
+        _checked_values(campaigns, {"compaigns.template": F.col("template")}),
+        _checked_values(issues.select(F.explode("complaint_type").alias("t")), {"issues.complaint_type": F.col("t")}),
+        _checked_values(send_outcomes(events), {"email_events.outcome": F.col("outcome")}),
+        _checked_values(events.where(_is("click")), {"email_events.cta": metadata_entry_col("metadata", "cta")}),
+    ])
+    counts = values.where(F.col("value").isNotNull()).groupBy("check", "value").agg(
+        F.count(F.lit(1)).alias("hits"))
+    both = exp.join(counts, ["check", "value"], "full_outer").withColumn(
+        "n", F.coalesce(F.sum("hits").over(Window.partitionBy("check")), F.lit(0)))
+    joined = both.where(F.col("expected").isNotNull())
+    hits = F.coalesce(F.col("hits"), F.lit(0))
+    observed = F.when(F.col("n") > 0, hits / F.col("n"))
+    se = F.sqrt(F.col("expected") * (F.lit(1.0) - F.col("expected")) / F.col("n"))
+    z = F.when(se > 0, (observed - F.col("expected")) / se)
+    return joined.select("check", "value", F.col("n").cast("long").alias("n"), hits.cast("long").alias("hits"),
+                         "expected", observed.alias("observed"), z.alias("z_score"),
+                         F.coalesce(F.abs(z) <= 5, F.lit(False)).alias("within_5se"))
