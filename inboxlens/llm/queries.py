@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import exact_dedup as exact
-from inboxlens.llm import language, mixing, packing, sharding
+from inboxlens.llm import language, mixing, near_dedup, packing, sharding
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
@@ -60,3 +60,8 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix as large as the corpus holds each document when its sources weigh 5, 2, 1 in turn."""
     return mixing.mix_sources(_documents(spark, data_dir)).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def near_dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their word pairs, and the one of each group that stays."""
+    return near_dedup.near_duplicates(_documents(spark, data_dir), shingle_words=2)
