@@ -58,9 +58,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of every hash function over a non-empty shingle set."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for k in range(0, len(low), 512):
-        part = low[k:k + 512]
-        np.minimum(least, (_MULTIPLY[:, None] * part + _ADD[:, None]).min(1), out=least)
+    for k in range(0, len(low), 128):
+        np.minimum(least, (low[k:k + 128, None] * _MULTIPLY + _ADD).min(0), out=least)
     return least
 
 
@@ -175,7 +174,7 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.select("a", "b", f"{value}_a", f"{value}_b")
 
 
-def near_duplicates(docs: DataFrame, similarity: int = 80, shingle_words: int = 5, miss: float = 1e-4,
+def near_duplicates(docs: DataFrame, similarity: int = 80, shingle_words: int = 5, miss: float = 1e-6,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
