@@ -1,0 +1,56 @@
+"""Removal of repeated runs of lines, cut where the content itself says so.
+
+A chunk ends after a line if a hash of that line and the one before it meets a
+condition.  Inserted or deleted lines so change only the chunks around them,
+and a passage copied into another document falls into the same chunks there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from inboxlens.llm.exact_dedup import group_by_content
+from inboxlens.llm.tables import WORD, let
+
+#: Lines that the rolling hash covers, and the mean number of lines in a chunk.
+ROLLING_LINES, CHUNK_LINES = 2, 4
+
+
+def line_chunks(text: Column) -> Column:
+    """The text as an array of chunks; joined by line feeds they give the text back."""
+    def cut(lines: Column) -> Column:
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        ends = let(hashes, lambda h: F.filter(F.sequence(F.lit(1), F.size(h)), lambda n: (n == F.size(h)) | (F.pmod(
+            F.xxhash64(F.slice(h, F.greatest(n - (ROLLING_LINES - 1), F.lit(1)), ROLLING_LINES)), F.lit(CHUNK_LINES)) == 0)))
+        return let(ends, lambda e: F.transform(e, lambda end, k: let(
+            F.coalesce(F.get(e, k - 1), F.lit(0)), lambda begin: F.array_join(F.slice(lines, begin + 1, end - begin), "\n"))))
+
+    return let(F.split(text, "\n"), cut)
+
+
+def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: doc_id, text without repeated chunks, n_lines, n_removed.
+
+    Only chunks with words in at least two lines can go.  Of byte-equal ones the
+    first in the document with the smallest id stays.  Null counts as an empty
+    text, which has one line.  Ids are unique up to repeated rows; those are all
+    returned, and cut alike.  An empty table gives no rows.
+    """
+    docs = docs.select(F.col(id_column).alias("doc_id"), line_chunks(F.coalesce(F.col(text_column), F.lit(""))).alias("chunks"))
+    chunks = docs.select("doc_id", F.posexplode("chunks").alias("at", "body")).where(
+        F.regexp_count("body", F.lit(rf"{WORD}[^\n]*(\n|$)")) > 1)
+    repeated = group_by_content(chunks, lambda body: F.xxhash64(body), F.min).where("group_size > 1")
+    nth = F.min("at").over(Window.partitionBy("doc_id", "digest", "keep_id"))
+    gone = (repeated.withColumn("first_at", nth).where("doc_id > keep_id or at > first_at")
+            .groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
+
+    joined = docs.join(gone, "doc_id", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    kept = F.filter("chunks", lambda _, k: ~F.array_contains("gone", k))
+    lost = F.filter("chunks", lambda _, k: F.array_contains("gone", k))
+
+    def lines(chunks: Column) -> Column:
+        return F.aggregate(chunks, F.lit(0), lambda n, chunk: n + F.regexp_count(chunk, F.lit("\n")) + 1).cast("long")
+
+    return joined.select("doc_id", F.array_join(kept, "\n").alias("text"), lines(F.col("chunks")).alias("n_lines"),
+                         lines(lost).alias("n_removed"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import exact_dedup as exact
-from inboxlens.llm import language, mixing, near_dedup, packing, sharding
+from inboxlens.llm import language, line_chunks, mixing, near_dedup, packing, quality_rules, sharding
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
@@ -65,3 +65,14 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs, and the one of each group that stays."""
     return near_dedup.near_duplicates(_documents(spark, data_dir), shingle_words=2)
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and repetition counts of every document and whether it passes the rules of its language and source."""
+    return quality_rules.judge_quality(_documents(spark, data_dir))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many went as part of a repeated chunk, and a digest of the rest."""
+    kept = line_chunks.drop_repeated_chunks(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
