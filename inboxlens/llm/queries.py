@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import exact_dedup as exact
-from inboxlens.llm import language, line_chunks, mixing, near_dedup, packing, quality_rules, sharding
+from inboxlens.llm import language, line_chunks, mixing, near_dedup, packing, passages, quality_rules, sharding
+from inboxlens.llm.tables import word_count
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
@@ -76,3 +77,11 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document, how many went as part of a repeated chunk, and a digest of the rest."""
     kept = line_chunks.drop_repeated_chunks(_documents(spark, data_dir))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many went with passages of earlier documents, and a digest of the rest."""
+    found = passages.drop_repeated_passages(_documents(spark, data_dir))
+    kept = F.when(F.col("kept_text").isNull(), F.col("n_words")).otherwise(word_count(F.col("kept_text")))
+    return found.select("doc_id", "n_words", (F.col("n_words") - kept).alias("n_removed"),
+                        F.coalesce(F.sha2("kept_text", 256), "words_sha256").alias("kept_sha256"))
