@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import exact_dedup as exact
-from inboxlens.llm import language, line_chunks, mixing, near_dedup, packing, passages, quality_rules, sharding
+from inboxlens.llm import (language, line_chunks, line_quality, mixing, near_dedup, packing, passages, quality_rules,
+                           sharding)
 from inboxlens.llm.tables import word_count
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -85,3 +86,11 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.when(F.col("kept_text").isNull(), F.col("n_words")).otherwise(word_count(F.col("kept_text")))
     return found.select("doc_id", "n_words", (F.col("n_words") - kept).alias("n_removed"),
                         F.coalesce(F.sha2("kept_text", 256), "words_sha256").alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the documents is held out from training."""
+    docs = _documents(spark, data_dir).select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    model = line_quality.fit_line_quality(docs.where("not held_out").join(labels, "doc_id"))
+    return line_quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")

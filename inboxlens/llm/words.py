@@ -61,11 +61,13 @@ def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 class Block:
     """Words of the texts in rows [row, row + len(bounds) - 1) of a column.
 
-    Text i has the words bounds[i] to bounds[i + 1]; word w is data[start[w]:end[w]].
+    Text i is data[edges[i]:edges[i + 1]] and has the words bounds[i] to
+    bounds[i + 1]; word w is data[start[w]:end[w]].
     """
 
     row: int
     data: np.ndarray
+    edges: np.ndarray
     start: np.ndarray
     end: np.ndarray
     bounds: np.ndarray
@@ -103,5 +105,5 @@ def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
         begins[inner] |= word[1:-1][inner]
         ends[inner - 1] |= word[1:-1][inner - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        yield Block(row, text, start, end, np.searchsorted(start, edges))
+        yield Block(row, text, edges, start, end, np.searchsorted(start, edges))
         row = last
