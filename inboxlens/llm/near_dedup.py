@@ -8,8 +8,8 @@
    posterior probability that it is similar enough falls below ``miss``, and
    the survivors are compared on their full shingle sets.
 4. Links make components.  In buckets that still hold several components, the
-   signatures of all members of different components are compared, block by
-   block; only likely pairs leave the task.  So no candidate pair that could
+   signatures and then the shingle sets of members of different components are
+   compared block by block; only similar pairs leave the task.  So no candidate pair that could
    still join two components is left out, and linked ones are not listed again.
 """
 
@@ -130,19 +130,36 @@ def _compare(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _cross(limits: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between the members of two blocks that belong to different components."""
+def _add_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with their shingle sets, cut to 32 bits for each shingle."""
+    for batch in batches:
+        sets = [np.unique(s.astype(np.uint32)).tobytes() for s in shingle_sets(batch.column(1), size)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sets, pa.binary())], ["doc_id", "text", "shingles"])
+
+
+def _cross(limits: list[int], percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs between two blocks that belong to different components and are similar, but for cut shingles that agree."""
     for batch in batches:
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for row in batch.to_pylist():
-            ids, parts, signs = zip(*((np.array([m["doc_id"] for m in side]), np.array([m["component"] for m in side]),
-                                       np.frombuffer(b"".join(m["signature"] for m in side), "<u2").reshape(-1, HASHES))
-                                      for side in (row["left"], row["right"])))
-            for k in range(len(ids[0])):
-                others = np.flatnonzero(parts[1] != parts[0][k])
-                others = others[likely(np.broadcast_to(signs[0][k], (len(others), HASHES)), signs[1][others], limits)]
-                a.append(np.minimum(ids[0][k], ids[1][others]))
-                b.append(np.maximum(ids[0][k], ids[1][others]))
+        for row in range(len(batch)):
+            sides = []
+            for side in (batch.column(k)[row].as_py() for k in (0, 1)):
+                sets = [np.frombuffer(m["shingles"], np.uint32) for m in side]
+                sides.append((np.array([m["doc_id"] for m in side]), np.array([m["component"] for m in side]),
+                              np.frombuffer(b"".join(m["signature"] for m in side), "<u2").reshape(-1, HASHES), sets,
+                              np.array([len(s) for s in sets])))
+            (ids, parts, signs, sets, sizes), (other_ids, other_parts, other_signs, other_sets, other_sizes) = sides
+            for k in range(len(ids)):
+                near = np.flatnonzero(other_parts != parts[k])
+                near = near[likely(np.broadcast_to(signs[k], (len(near), HASHES)), other_signs[near], limits)]
+                if not len(near):
+                    continue
+                shingles = np.concatenate([other_sets[i] for i in near])
+                found = sets[k][np.minimum(np.searchsorted(sets[k], shingles), sizes[k] - 1)] == shingles
+                both = np.add.reduceat(found, np.cumsum(other_sizes[near]) - other_sizes[near], dtype=np.int64)
+                near = near[100 * both >= (percent - 1) * (sizes[k] + other_sizes[near] - both)]
+                a.append(np.minimum(ids[k], other_ids[near]))
+                b.append(np.maximum(ids[k], other_ids[near]))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
@@ -201,7 +218,8 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, shingle_words: int =
     buckets = stored(banded.join(hubs, "bucket"))
     involved = stored(buckets.select("doc_id").distinct())
     signatures = stored(signed.select("doc_id", "signature").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    texts = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    texts = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        partial(_add_sets, shingle_words), "doc_id long, text string, shingles binary"))
     limits = least_matches(similarity / 100, miss)
 
     def linked(likely_pairs: DataFrame) -> DataFrame:
@@ -216,13 +234,13 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, shingle_words: int =
     apart = (labels.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.count(F.lit(1)).alias("size"))
              .where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK_MEMBERS).alias("blocks")))
-    blocks = stored(labels.join(apart, "bucket").join(signatures, "doc_id")
+    blocks = stored(labels.join(apart, "bucket").join(signatures, "doc_id").join(texts.select("doc_id", "shingles"), "doc_id")
                     .groupBy("bucket", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
-                    .agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias("members")))
+                    .agg(F.collect_list(F.struct("doc_id", "component", "signature", "shingles")).alias("members")))
     facing = (blocks.withColumnRenamed("members", "left").join(
         blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("right")), "bucket")
         .where("block <= other").select("left", "right"))
-    more = linked(facing.mapInArrow(partial(_cross, limits), "a long, b long").distinct())
+    more = linked(facing.mapInArrow(partial(_cross, limits, similarity), "a long, b long").distinct())
 
     found = members.join(components(links.union(more)).withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")
