@@ -8,6 +8,7 @@ that are known, from four characters down to one.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,10 +31,11 @@ UNKNOWN = "und"
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language (columns) of words and n-grams (rows found through ``rows``)."""
+    """Log frequencies per language (columns of ``scores``); ``words`` and ``grams`` give an entry's row."""
 
     languages: list[str]
-    rows: dict[str, int]
+    words: dict[str, int]
+    grams: dict[str, int]
     scores: np.ndarray
 
 
@@ -41,12 +43,6 @@ def words_of(text: str | None) -> list[str]:
     return LETTERS.findall((text or "").lower())
 
 
-def _grams(word: str, n: int) -> list[str]:
-    """n-grams of a word between two edge marks; the mark at the front tells them from words."""
-    edged = f"_{word}_"
-    return [f"{n}{edged[i:i + n]}" for i in range(len(edged) - n + 1)]
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[str, Counter] = {}
@@ -61,17 +57,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[str, Counter] = {}
         for lang, word, n in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            of = counts.setdefault(lang, Counter())
+            of, edged = counts.setdefault(lang, Counter()), f"_{word}_"
             for size in GRAMS:
-                for gram in _grams(word, size):
-                    of[gram] += n
+                for k in range(len(edged) - size + 1):
+                    of[edged[k:k + size]] += n
         for lang, grams in counts.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.string()),
                                               pa.array(grams.values(), pa.int64())], ["lang", "entry", "n"])
 
 
-def _most_frequent(counts: DataFrame, kind: Column, kept: int) -> list[tuple[str, str, int, int]]:
-    """(language, entry, count, total) of at most ``kept`` entries of each kind, found through a histogram of counts.
+def _most_frequent(counts: DataFrame, kind: Column, kept: int) -> list[tuple[str, int, str, int, int]]:
+    """(language, kind, entry, count, total) of at most ``kept`` entries of each kind, found through a histogram of counts.
 
     Entries with one count stay or go together, so no task has to sort a vocabulary.
     """
@@ -88,9 +84,9 @@ def _most_frequent(counts: DataFrame, kind: Column, kept: int) -> list[tuple[str
             least[key] = r["level"]
     if not least:
         return []
-    limits = counts.sparkSession.createDataFrame([(*k, v) for k, v in least.items()], "lang string, kind string, least long")
+    limits = counts.sparkSession.createDataFrame([(*k, v) for k, v in least.items()], "lang string, kind int, least long")
     rows = counts.join(F.broadcast(limits), ["lang", "kind"]).where("level >= least").select("lang", "kind", "entry", "n")
-    return [(r["lang"], r["entry"], r["n"], totals[r["lang"], r["kind"]]) for r in rows.toLocalIterator()]
+    return [(r["lang"], r["kind"], r["entry"], r["n"], totals[r["lang"], r["kind"]]) for r in rows.toLocalIterator()]
 
 
 def fit_languages(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -105,20 +101,24 @@ def fit_languages(docs: DataFrame, text_column: str = "text", lang_column: str =
                    .groupBy("lang", "entry").agg(F.sum("n").alias("n")))
     grams = (words.mapInArrow(_count_grams, "lang string, entry string, n long")
              .groupBy("lang", "entry").agg(F.sum("n").alias("n")))
-    entries = _most_frequent(words, F.lit("w"), words_kept) + _most_frequent(stored(grams), F.substring("entry", 1, 1), grams_kept)
-    languages = sorted({lang for lang, *_ in entries})
-    rows = {entry: k for k, entry in enumerate(sorted({entry for _, entry, *_ in entries}))}
+    known_words = _most_frequent(words, F.lit(0), words_kept)
+    known_grams = _most_frequent(stored(grams), F.char_length("entry"), grams_kept)
+    languages = sorted({lang for lang, *_ in known_words + known_grams})
     column = {lang: k for k, lang in enumerate(languages)}
-    # An entry that a language lacks counts as half an occurrence there.
-    scores = np.zeros((len(rows), len(languages)), np.float32)
-    totals = {(lang, entry[0] if entry[0].isdigit() else "w"): total for lang, entry, _, total in entries}
-    kinds = {entry: entry[0] if entry[0].isdigit() else "w" for entry in rows}
-    for kind in set(kinds.values()):
-        floor = np.log([0.5 / (totals.get((lang, kind), 0) + 1) for lang in languages])
-        scores[[k for entry, k in rows.items() if kinds[entry] == kind]] = floor
-    for lang, entry, n, total in entries:
-        scores[rows[entry], column[lang]] = np.log((n + 0.5) / (total + 1))
-    return LanguageModel(languages, rows, scores)
+    tables, places, offset = [], [], 0
+    for entries in (known_words, known_grams):
+        rows = {entry: offset + k for k, entry in enumerate(sorted({entry for _, _, entry, *_ in entries}))}
+        totals = {(lang, kind): total for lang, kind, _, _, total in entries}
+        table = np.zeros((len(rows), len(languages)), np.float32)
+        for kind, entry in {(kind, entry) for _, kind, entry, *_ in entries}:
+            # An entry that a language lacks counts as half an occurrence there.
+            table[rows[entry] - offset] = [-math.log(2 * totals.get((lang, kind), 0) + 2) for lang in languages]
+        for lang, _, entry, n, total in entries:
+            table[rows[entry] - offset, column[lang]] = math.log((n + 0.5) / (total + 1))
+        tables.append(table)
+        places.append(rows)
+        offset += len(rows)
+    return LanguageModel(languages, *places, np.concatenate(tables))
 
 
 class WordScores(dict):
@@ -130,17 +130,15 @@ class WordScores(dict):
         self.table = np.zeros((CACHED_WORDS, len(model.languages)), np.float32)
 
     def __missing__(self, word: str) -> int:
-        rows, scores = self.model.rows, self.model.scores
-        at = len(self)
-        if word in rows:
-            self.table[at] = scores[rows[word]]
+        model, at = self.model, len(self)
+        if word in model.words:
+            self.table[at] = model.scores[model.words[word]]
         else:
+            edged, self.table[at] = f"_{word}_", 0
             for n in GRAMS:
-                if known := [rows[g] for g in _grams(word, n) if g in rows]:
-                    self.table[at] = scores[known].mean(0)
+                if known := [model.grams[g] for k in range(len(edged) - n + 1) if (g := edged[k:k + n]) in model.grams]:
+                    self.table[at] = model.scores.take(known, 0).sum(0) / len(known)
                     break
-            else:
-                self.table[at] = 0
         self[word] = at
         return at
 
