@@ -45,8 +45,7 @@ def uniform(seed: int, tag: str, *keys: Column | str | int, lane: int = 0) -> Co
     return lane_uniform(key_digest(seed, tag, *keys), lane)
 
 
-def uniform_sql(seed: int, tag: str, *keys: str, lane: int = 0) -> str:
-    """The same draw as a DuckDB SQL expression over key expressions ``keys``."""
-    parts = [f"'{seed}'", f"'{tag}'"] + [f"coalesce(CAST({k} AS VARCHAR), '\\N')" for k in keys]
-    digest = f"md5(concat_ws('|', {', '.join(parts)}))"
-    return f"((('0x' || substr({digest}, {1 + 8 * lane}, 8))::BIGINT + 0.5) / 4294967296.0)"
+def fine_uniform(seed: int, tag: str, *keys: Column | str | int) -> Column:
+    """A uniform draw in (0, 1) of 52 bits, for choices among very many members."""
+    digits = F.substring(key_digest(seed, tag, *keys), 1, 13)
+    return (F.conv(digits, 16, 10).cast("long") + F.lit(0.5)) / F.lit(float(1 << 52))

@@ -80,17 +80,19 @@ def campaign_days(campaigns: DataFrame) -> DataFrame:
 def send_schedule(campaigns: DataFrame, partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Every campaign day paired with every list entry: ``(compaign_id, day, list_pos, contact_id)``.
 
-    Produced in-row (days, then list positions), so it needs no join.  The
-    campaign days are hash-spread over ``partitions`` tasks before the lists
-    are expanded, so a long campaign or a long list never lands in one task.
+    The list entries are hash-spread over ``partitions`` tasks before the days
+    are expanded, so each entry travels once, and neither a long campaign nor a
+    long list lands in one task.
     Columns named in ``keep`` are carried along.
     """
     keep = keep or []
     src = campaigns.select("compaign_id", "start_date", "end_date", "mailing_list", *keep)
-    days = expand_date_range(src, "start_date", "end_date").drop("start_date", "end_date")
+    entries = src.select("compaign_id", "start_date", "end_date",
+                         F.posexplode("mailing_list").alias("list_pos", "contact_id"), *keep)
     if partitions:
-        days = days.repartition(partitions, "compaign_id", "day")
-    return days.select("compaign_id", "day", F.posexplode("mailing_list").alias("list_pos", "contact_id"), *keep)
+        entries = entries.repartition(partitions, "compaign_id", "list_pos")
+    return expand_date_range(entries, "start_date", "end_date").select(
+        "compaign_id", "day", "list_pos", "contact_id", *keep)
 
 
 def contact_counts(prospects: DataFrame) -> DataFrame:

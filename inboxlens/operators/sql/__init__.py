@@ -13,7 +13,3 @@ from importlib import resources
 
 def load(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

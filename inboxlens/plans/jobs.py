@@ -9,6 +9,7 @@ the driver.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from inboxlens.operators import checks, drawn, expand, funnel, metrics, reports, sampling, text
 from inboxlens import schemas
 from inboxlens.plans import catalog
-from inboxlens.session import app_folder, run_key
+from inboxlens.session import app_folder, checkpoint_root, run_key
 from inboxlens.sources import generate
 from inboxlens.streaming import ingest
 from inboxlens.streaming import metrics as stream_metrics
@@ -339,10 +340,15 @@ def _dataset_sizes(spark: SparkSession, data_dir: str) -> generate.DatasetSizes:
 
 
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate and store a dataset sized like ``data_dir``'s tables; return the rows of each stored table."""
     tables = generate.generate_dataset(spark, SEED, AS_OF, _dataset_sizes(spark, data_dir),
                                        partitions=_partitions(spark))
-    parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-             for name, df in tables.items()]
+    folder = os.path.join(checkpoint_root(spark), "inboxlens", f"dataset-{uuid.uuid4().hex}")
+    parts = []
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(folder, name))
+        parts.append(spark.read.schema(df.schema).parquet(os.path.join(folder, name))
+                     .select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -422,14 +428,21 @@ def event_files(data_dir: str) -> str:
     return os.path.join(data_dir, "email_events*.parquet")
 
 
-def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    ns = job_namespace(spark, "ingest", data_dir)
-    catalog.create_namespace(spark, ns)
-    return ingest.ingest_events_stream(spark, event_files(data_dir), f"{ns}.events",
-                                       app_folder(spark, "ingest-checkpoint", data_dir))
+def ingest_events_stream(spark: SparkSession, data_dir: str, namespace: str | None = None,
+                         progress: str | None = None) -> DataFrame:
+    """Append new event files to the ``events`` table of a namespace.
+
+    Without names, both belong to this application.  To go on in a later
+    application, pass the same ``namespace`` and ``progress`` folder again.
+    """
+    namespace = namespace or job_namespace(spark, "ingest", data_dir)
+    catalog.create_namespace(spark, namespace)
+    return ingest.ingest_events_stream(spark, event_files(data_dir), f"{namespace}.events",
+                                       progress or app_folder(spark, "ingest-checkpoint", data_dir))
 
 
-def metrics_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = app_folder(spark, "metrics-state", data_dir)
-    return stream_metrics.metrics_daily_stream(spark, event_files(data_dir), state,
-                                               app_folder(spark, "metrics-checkpoint", data_dir))
+def metrics_daily_stream(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
+    """Daily metrics with all new event files counted; pass the same ``progress`` folder to go on in a later application."""
+    progress = progress or app_folder(spark, "metrics", data_dir)
+    return stream_metrics.metrics_daily_stream(spark, event_files(data_dir), os.path.join(progress, "state"),
+                                               os.path.join(progress, "checkpoint"))

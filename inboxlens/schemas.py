@@ -73,12 +73,6 @@ ISSUES = T.StructType([
     _field("contact_id", LONG, "Person who complained"),
 ])
 
-RECIPIENTS = T.StructType([
-    _field("compaign_id", LONG, "Campaign"),
-    _field("list_pos", T.IntegerType(), "Position in the mailing list, from 0"),
-    _field("contact_id", LONG, "Listed contact"),
-])
-
 # Stored table name -> declared schema.  The event log is stored as ``events``.
 TABLES: dict[str, T.StructType] = {
     "prospects": PROSPECTS,
@@ -113,7 +107,3 @@ METRICS_COLUMN_COMMENTS: list[tuple[str, str]] = [
     ("total_optouts", "Opt-out link clicks"),
     ("total_spam", "Mails reported as spam"),
 ]
-
-
-def comment_of(field: T.StructField) -> str | None:
-    return field.metadata.get("comment") if field.metadata else None

@@ -31,7 +31,7 @@ def test_conform_refuses_misspelt_column(spark, odd):
         catalog.conform_schema(_events(spark, odd).drop("metadata"), schemas.EVENTS)
 
 
-@pytest.mark.parametrize("name", ["persist_table", "describe_table", "create_metrics_view", "conform_schema"])
+@pytest.mark.parametrize("name", ["persist_table", "describe_table", "conform_schema"])
 def test_jobs_match_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, duck(sf001), load(name))
@@ -50,6 +50,27 @@ def test_persist_twice_and_comment_survives(spark, odd):
     assert described[4][1] == "timestamp" and described[5][1] == "map<string,string>"
 
 
+def test_failed_overwrite_leaves_the_old_table(spark):
+    ns = "spark_catalog.catalog_test_failure"
+    catalog.create_namespace(spark, ns)
+    catalog.persist_table(spark.range(3), f"{ns}.numbers", "n")
+    failing = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        catalog.persist_table(failing, f"{ns}.numbers", "n")
+    assert spark.table(f"{ns}.numbers").count() == 3
+
+
+def test_leftover_files_do_not_stop_publishing(spark):
+    ns = "catalog_test_leftover"
+    catalog.create_namespace(spark, ns)
+    catalog.persist_table(spark.range(1), f"{ns}.other", "o")
+    folder = catalog.table_location(spark, f"{ns}.other").rsplit("/", 1)[0]
+    spark.range(9).write.parquet(f"{folder}/numbers")
+    for n in (3, 4):
+        assert catalog.persist_table(spark.range(n), f"{ns}.numbers", "n").count() == n
+        assert catalog.table_comment(spark, f"{ns}.numbers") == "n"
+
+
 def test_view_tracks_table_and_rerun(spark, odd, sf001):
     ns = "catalog_test_view"
     catalog.create_namespace(spark, ns)
@@ -76,7 +97,7 @@ def test_publish_dataset_rerun(spark, odd):
     ns = jobs.job_namespace(spark, "publish", odd)
     for name in schemas.TABLES:
         src = spark.read.parquet(f"{odd}/{'email_events' if name == 'events' else name}.parquet")
-        assert spark.table(f"{ns}.{name}").count() == src.count()
+        assert same_rows(spark.table(f"{ns}.{name}"), src)
     from inboxlens.sources.files import read_table
     assert read_table(spark, ns, "events").count() == spark.read.parquet(f"{odd}/email_events.parquet").count()
     events_cols = [(r.position, r.col_name) for r in listing if r.table_name == "events"]

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions import draws, vocab
@@ -141,15 +142,11 @@ def test_draw_date_span_ranges(spark, sf001):
 
 
 def test_blocked_and_window_ranking_agree(spark):
-    from inboxlens.operators.sampling import _draw_budget, _sample_round, dense_ordinal
-    pop = spark.range(3000).select((F.col("id") * 3).alias("m"))
-    numbered = dense_ordinal(pop, "m").withColumnRenamed("m", "member")
-    n = F.lit(3000).cast("long")
-    g = spark.createDataFrame([(1, 2500), (2, 40)], "_g long, _k long").withColumn("_m", _draw_budget(F.col("_k"), n))
-    a = _sample_round(g, numbered, n, 5, "t", 4, blocked=True)
-    b = _sample_round(g, numbered, n, 5, "t", 4, blocked=False)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert a.count() == 2540
+    from inboxlens.operators.sampling import blocked_rank
+    rows = spark.range(5000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7).alias("o"))
+    window = Window.partitionBy("g").orderBy("o")
+    ranked = blocked_rank(rows, "g", "o").withColumn("_row", F.row_number().over(window))
+    assert ranked.where("_rank = _row").count() == 5000
 
 
 def test_copy_number_keeps_multiset(spark):

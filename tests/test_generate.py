@@ -199,3 +199,15 @@ def test_generate_and_publish_round_trip(spark, sf0001):
     assert sizes["compaigns"] == src["compaigns"].count()
     assert sizes["feedbacks"] == src["feedbacks"].count()
     assert sizes["issues"] == src["issues"].count()
+
+
+def test_contact_ids_are_unique_for_many_companies(spark):
+    contacts = generate.gen_contacts(generate.gen_prospects(spark, 30_000, 1), 1, id_scheme="stride")
+    rows, ids = contacts.agg(F.count("contact_id"), F.count_distinct("contact_id")).first()
+    assert rows == ids > 3_000_000
+
+
+def test_schedule_moves_list_entries_not_lists(spark, sf0001):
+    from inboxlens.plans import jobs
+    plan = jobs.send_schedule(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan.split("Exchange")[0] and "Generate posexplode" in plan.split("Exchange")[1]

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from inboxlens.schemas import EVENTS
 
 from .oracle import assert_same, duck
 
-ORACLE_JOBS = ["metrics_daily_by_campaign", "metrics_daily_rolling", "event_type_counts", "unique_clicks",
-               "metrics_for_period", "daily_totals", "daily_distinct_clickers", "rank_contact_events"]
+ORACLE_JOBS = ["event_type_counts", "daily_distinct_clickers", "rank_contact_events"]
 
 
 @pytest.mark.parametrize("name", ORACLE_JOBS)
@@ -22,6 +22,36 @@ def test_matches_reference_sql(spark, request, folder, name):
     assert_same(df, duck(data_dir), load(name))
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_daily_metrics_match_a_plain_loop(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    counts, firsts = Counter(), {}
+    for e in spark.read.parquet(f"{data_dir}/email_events.parquet").select(
+            "compaign_id", "contact_id", "event_type", F.unix_micros("event_date").alias("at")).toLocalIterator():
+        day = None if e.at is None else dt.date(1970, 1, 1) + dt.timedelta(days=e.at // 86_400_000_000)
+        counts[day, e.compaign_id, e.event_type] += 1
+        if e.event_type == "click":
+            at = (-1, None) if e.at is None else (e.at, day)
+            firsts[e.compaign_id, e.contact_id] = min(at, firsts.get((e.compaign_id, e.contact_id), at), key=lambda x: x[0])
+    unique = Counter((day, campaign) for (campaign, _), (_, day) in firsts.items())
+    types = ["delivered", "sent", "html_open", "click", "optout_click", "spam"]
+    want = {(day, c): (unique[day, c], *(counts[day, c, t] for t in types)) for day, c, _ in counts}
+    got = jobs.metrics_daily_by_campaign(spark, data_dir).collect()
+    names = ["unique_clicks", "total_delivered", "total_sent", "total_opens", "total_clicks", "total_optouts", "total_spam"]
+    assert {(r.date, r.compaign_id): tuple(r[n] for n in names) for r in got} == want and len(got) == len(want)
+    assert Counter((r.date, *(r[n] for n in names)) for r in jobs.metrics_daily_rolling(spark, data_dir).collect()) == Counter(
+        (day, *v) for (day, _), v in want.items())
+    first, last = map(dt.date.fromisoformat, jobs.PERIOD)
+    assert Counter((r.date, *(r[n] for n in names)) for r in jobs.metrics_for_period(spark, data_dir).collect()) == Counter(
+        (day, *v) for (day, _), v in want.items() if day and first <= day <= last)
+    totals = {r.date: r.total_clicks for r in jobs.daily_totals(spark, data_dir).collect()}
+    clicks = Counter()
+    for (day, _), v in want.items():
+        clicks[day] += v[4]
+    assert totals == clicks
+    assert jobs.unique_clicks(spark, data_dir).agg(F.sum("unique_clicks")).first()[0] == len(firsts)
+
+
 def _ts(s):
     return None if s is None else dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
 

@@ -1,22 +1,41 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from inboxlens.operators import metrics
 from inboxlens.operators.sql import load
-from inboxlens.plans import jobs
+from inboxlens.plans import catalog, jobs
 from inboxlens.streaming import ingest
 from inboxlens.streaming import metrics as stream_metrics
 
 from .oracle import assert_same, duck, same_rows
 
 
-@pytest.mark.parametrize("name", ["ingest_events_stream", "metrics_daily_stream"])
-def test_jobs_match_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, duck(sf001), load(name))
+def test_ingest_matches_reference_sql(spark, sf001):
+    assert_same(jobs.ingest_events_stream(spark, sf001), duck(sf001), load("ingest_events_stream"))
+
+
+def test_old_files_count_and_published_rows_stay(spark, odd):
+    events, paths = _arrivals(spark, odd, 2)
+    work = tempfile.mkdtemp(prefix="old-files-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    catalog.create_namespace(spark, "stream_test_published")
+    table = "stream_test_published.events"
+    catalog.persist_table(events, table, "e")
+    ingested = lambda: ingest.ingest_events_stream(spark, source, table, os.path.join(work, "ingest"))
+    counted = lambda: stream_metrics.metrics_daily_stream(spark, source, os.path.join(work, "state"), os.path.join(work, "metrics"))
+    _land(paths, source, 1)
+    ingested(), counted()
+    before = set(os.listdir(source))
+    _land(paths, source, 2)
+    for name in set(os.listdir(source)) - before:
+        os.utime(os.path.join(source, name), (time.time() - 30 * 86400,) * 2)
+    assert same_rows(ingested(), events.union(events))
+    assert same_rows(counted(), metrics.metrics_daily_by_campaign(events))
 
 
 def _arrivals(spark, data_dir, parts):

@@ -35,3 +35,8 @@ def test_offline_backend_is_deterministic():
     reqs = [text.TextRequest(text.FEEDBACK_PROMPT, "k1", 0.9, 256), text.TextRequest(text.SUBJECT_PROMPT, "k1", 0.9, 256)]
     assert text.OfflineBackend(3)(reqs) == text.OfflineBackend(3)(reqs)
     assert text.OfflineBackend(3)(reqs) != text.OfflineBackend(4)(reqs)
+
+
+def test_large_ids_stay_exact_beside_nulls(spark):
+    rows = spark.createDataFrame([(9007199254740993,), (None,)], "k long").coalesce(1)
+    assert {r.k for r in text.generate_text(rows, "p", "t", ["k"]).collect()} == {9007199254740993, None}
