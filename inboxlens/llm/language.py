@@ -25,7 +25,8 @@ LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 GRAMS = (4, 3, 2, 1)
 #: Most entries of the model, shared evenly by the languages: words, and n-grams of each length.
 WORDS_KEPT, GRAMS_KEPT = 200_000, 60_000
-CACHED_WORDS = 300_000
+#: Tokens, and characters of them, that a task remembers the scores of.
+CACHED_TOKENS, CACHED_CHARACTERS = 300_000, 10_000_000
 UNKNOWN = "und"
 
 
@@ -39,16 +40,21 @@ class LanguageModel:
     scores: np.ndarray
 
 
-def words_of(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+def tokens_of(text: str | None) -> list[str]:
+    """Lower-case text cut at white space; words never span it, so each distinct token is searched for words once."""
+    return (text or "").lower().split()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: dict[str, Counter] = {}
+        tokens: dict[str, Counter] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts.setdefault(lang, Counter()).update(words_of(text.as_py()))
-        for lang, words in counts.items():
+            tokens.setdefault(lang, Counter()).update(tokens_of(text.as_py()))
+        for lang, found in tokens.items():
+            words = Counter()
+            for token, n in found.items():
+                for word in LETTERS.findall(token):
+                    words[word] += n
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), pa.array(words, pa.string()),
                                               pa.array(words.values(), pa.int64())], ["lang", "entry", "n"])
 
@@ -121,34 +127,46 @@ def fit_languages(docs: DataFrame, text_column: str = "text", lang_column: str =
     return LanguageModel(languages, *places, np.concatenate(tables))
 
 
-class WordScores(dict):
-    """Row of each word in a growing score table; unseen words get a row when they first come up."""
+class TokenScores(dict):
+    """Row of each token in a growing score table; a token gets its row when it first comes up.
+
+    The last column counts the token's words, the others hold their summed scores.
+    """
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
         self.model = model
-        self.table = np.zeros((CACHED_WORDS, len(model.languages)), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        model, at = self.model, len(self)
-        if word in model.words:
-            self.table[at] = model.scores[model.words[word]]
-        else:
-            edged, self.table[at] = f"_{word}_", 0
-            for n in GRAMS:
-                if known := [model.grams[g] for k in range(len(edged) - n + 1) if (g := edged[k:k + n]) in model.grams]:
-                    self.table[at] = model.scores.take(known, 0).sum(0) / len(known)
-                    break
-        self[word] = at
+        self.table = np.zeros((CACHED_TOKENS, len(model.languages) + 1), np.float32)
+        self.characters = 0
+
+    def __missing__(self, token: str) -> int:
+        at, words = len(self), LETTERS.findall(token)
+        self.table[at] = 0
+        for word in words:
+            self.table[at, :-1] += self.score(word)
+        self.table[at, -1] = len(words)
+        self.characters += len(token)
+        self[token] = at
         return at
 
-    def total(self, words: list[str]) -> np.ndarray:
-        """Summed scores of a text, in runs that the table has room for."""
-        result = np.zeros(len(self.model.languages))
-        for k in range(0, len(words), CACHED_WORDS // 4):
-            run = words[k:k + CACHED_WORDS // 4]
-            if len(self) + len(run) > CACHED_WORDS:
+    def score(self, word: str) -> np.ndarray | float:
+        model = self.model
+        if word in model.words:
+            return model.scores[model.words[word]]
+        edged = f"_{word}_"
+        for n in GRAMS:
+            if known := [model.grams[g] for k in range(len(edged) - n + 1) if (g := edged[k:k + n]) in model.grams]:
+                return model.scores.take(known, 0).sum(0) / len(known)
+        return 0.0
+
+    def total(self, tokens: list[str]) -> np.ndarray:
+        """Summed rows of a text, in runs that the table has room for."""
+        result = np.zeros(self.table.shape[1])
+        for k in range(0, len(tokens), CACHED_TOKENS // 4):
+            run = tokens[k:k + CACHED_TOKENS // 4]
+            if len(self) + len(run) > CACHED_TOKENS or self.characters > CACHED_CHARACTERS:
                 self.clear()
+                self.characters = 0
             result += self.table[list(map(self.__getitem__, run))].sum(0, dtype=np.float64)
         return result
 
@@ -165,16 +183,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     place = kept.columns.index(text_column)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(shared.value)
+        scores = TokenScores(shared.value)
         for batch in batches:
             names, values = [], []
             for text in batch.column(place):
-                words = words_of(text.as_py())
-                if not words or not shared.value.languages:
+                *total, words = scores.total(tokens_of(text.as_py()))
+                if not words or not total:
                     names.append(UNKNOWN)
                     values.append(0.0)
                     continue
-                total = scores.total(words)
+                total = np.array(total)
                 best = int(total.argmax())
                 names.append(shared.value.languages[best])
                 values.append(float(1 / np.exp(total - total[best]).sum()))
