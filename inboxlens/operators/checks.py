@@ -121,39 +121,35 @@ def check_click_metadata(events: DataFrame) -> DataFrame:
                       "other_with_metadata")
 
 
-def _groupable(df: DataFrame) -> DataFrame:
-    """Maps cannot be grouped; replace each by its entries sorted by key."""
-    cols = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() == "map":
-            cols.append(F.array_sort(F.map_entries(F.col(f.name))).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+def _row_digest(df: DataFrame) -> Column:
+    """A 256-bit digest of a whole row; maps count as their entries sorted by key."""
+    values = [F.array_sort(F.map_entries(f.name)).alias(f.name) if f.dataType.typeName() == "map" else F.col(f.name)
+              for f in df.schema.fields]
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), exact), 256))
 
 
 def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Rows, distinct, null and repeated keys, and exact copies of one table.
 
-    Only rows whose key is repeated or null can be copies of another row, so
-    whole rows are compared among those rows alone; the rest of the table is
-    never shuffled as whole rows.
+    One scan: rows are counted by key and digest, then by key, so a shuffle
+    carries the key and 32 bytes of a row, never the row.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    keys = per_key.agg(
-        F.sum("_n").cast("long").alias("rows"),
-        F.count_if(F.col(key).isNotNull()).alias("distinct_keys"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_keys"),
-        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"))
-    shared = per_key.where(F.col("_n") > 1).select(key)
-    candidates = (df.join(shared, key, "left_semi")
-                  .unionByName(df.where(F.col(key).isNull())))
-    whole = _groupable(candidates)
-    per_row = whole.groupBy(*whole.columns).agg(F.count(F.lit(1)).alias("_c"))
-    copies = per_row.select(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long")).scalar()
-    return keys.select(
-        F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "rows", "distinct_keys",
-        "null_keys", "repeated_keys", copies.alias("exact_copies"))
+    per_row = df.select(key, _row_digest(df).alias("_row")).groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_row.groupBy(key).agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_copies"))
+    known = F.col(key).isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    return per_key.agg(
+        F.sum("_n").cast("long").alias("rows"), F.count_if(known).alias("distinct_keys"),
+        total(F.when(~known, F.col("_n"))).alias("null_keys"),
+        F.count_if(known & (F.col("_n") > 1)).alias("repeated_keys"),
+        total(F.col("_copies")).alias("exact_copies"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "rows", "distinct_keys",
+             "null_keys", "repeated_keys", "exact_copies")
 
 
 def check_unique_keys(prospects: DataFrame, contacts: DataFrame, campaigns: DataFrame,

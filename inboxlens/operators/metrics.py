@@ -46,11 +46,28 @@ def rank_contact_events(events: DataFrame) -> DataFrame:
     """Add ``contact_rn``: the event's position in time within (type, campaign, contact).
 
     Null timestamps come first; ties are broken by ``event_id`` so that the
-    numbering is repeatable.
+    numbering is repeatable.  Events without a contact form one group per type
+    and campaign, which may be huge: they are ranked within each day, and the
+    counts of the earlier days are added.
     """
-    w = Window.partitionBy("event_type", "compaign_id", "contact_id").orderBy(
-        F.col("event_date").asc_nulls_first(), F.col("event_id").asc_nulls_first())
-    return events.withColumn("contact_rn", F.row_number().over(w))
+    group = ["event_type", "compaign_id"]
+    order = [F.col("event_date").asc_nulls_first(), F.col("event_id").asc_nulls_first()]
+    known = events.where(F.col("contact_id").isNotNull()).withColumn(
+        "contact_rn", F.row_number().over(Window.partitionBy(*group, "contact_id").orderBy(*order)))
+
+    unknown = events.where(F.col("contact_id").isNull()).withColumn("_day", event_day(events))
+    earlier = Window.partitionBy(*group).orderBy(F.col("_day").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = (unknown.groupBy(*group, "_day").agg(F.count(F.lit(1)).alias("_n"))
+            .select(*[F.col(c).alias(f"_of_{c}") for c in group], F.col("_day").alias("_of_day"),
+                    F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    same_day = F.col("_day").eqNullSafe(F.col("_of_day"))
+    for c in group:
+        same_day = same_day & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    in_day = F.row_number().over(Window.partitionBy(*group, "_day").orderBy(*order))
+    ranked = unknown.withColumn("_rn", in_day).join(days, same_day).withColumn(
+        "contact_rn", (F.col("_before") + F.col("_rn")).cast("int"))
+    return known.unionByName(ranked.select(*events.columns, "contact_rn"))
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:

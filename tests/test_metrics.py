@@ -136,3 +136,21 @@ def test_approx_distinct_within_error(spark, sf001):
     assert all(abs(r.approx_clickers - r.distinct_clickers) <= 0.3 * r.distinct_clickers + 2 for r in joined)
     close = sum(abs(r.approx_clickers - r.distinct_clickers) <= max(2, 0.1 * r.distinct_clickers) for r in joined)
     assert close >= 0.99 * len(joined)
+
+
+def test_events_without_contact_are_ranked_across_days(spark):
+    from datetime import datetime, timedelta
+
+    from inboxlens.operators.metrics import rank_contact_events
+    start = datetime(2024, 1, 1, 20)
+    rows = [(f"e{k:02d}", None, kind, camp, start + timedelta(hours=7 * k) if k % 5 else None)
+            for k in range(20) for kind in ("click", None) for camp in (1, None)]
+    events = spark.createDataFrame(
+        rows, "event_id string, contact_id long, event_type string, compaign_id long, event_date timestamp")
+    found = rank_contact_events(events).collect()
+    assert len(found) == len(rows)
+    for kind in ("click", None):
+        for camp in (1, None):
+            group = [r for r in found if r.event_type == kind and r.compaign_id == camp]
+            order = sorted(group, key=lambda r: (r.event_date is not None, r.event_date or start, r.event_id))
+            assert [r.contact_rn for r in order] == list(range(1, 21))

@@ -27,3 +27,9 @@ def test_top_targets_limit_before_the_shuffle(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.funnel_by_industry(spark, sf001))
     assert "ReadSchema: struct<contact_id:bigint,event_type:string>" in plan
+
+
+def test_key_profile_shuffles_digests_only(spark, sf001):
+    plan = _plan(jobs.check_unique_keys(spark, sf001))
+    assert "Join" not in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "metadata" in line]
