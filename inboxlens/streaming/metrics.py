@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from inboxlens.streaming.ingest import event_stream
 TOTALS = [name for name, _ in TYPE_TOTALS]
 COUNT_KEYS = ["date", "compaign_id"]
 FIRST_KEYS = ["compaign_id", "contact_id"]
+#: Table inside a change log that names its finished batches and snapshots.
+FINISHED = "finished"
 
 
 def day_totals(events: DataFrame) -> DataFrame:
@@ -63,36 +66,38 @@ class ChangeLog:
         self.snapshot_every = snapshot_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id:012d}"))
+        spark = changed.sparkSession
+        self._write(changed, "batch", batch_id)
         if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
-            spark = changed.sparkSession
-            snapshot = latest_values(spark, self.root, self.keys, upto=batch_id)
-            snapshot.write.mode("overwrite").parquet(os.path.join(self.root, f"snapshot={batch_id:012d}"))
-
-
-def _listing(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
-    """Batch ids and snapshot ids found under a change-log folder."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches, snapshots = [], []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            if done and name.startswith("batch="):
-                batches.append(int(name.split("=", 1)[1]))
-            elif done and name.startswith("snapshot="):
-                snapshots.append(int(name.split("=", 1)[1]))
-    return sorted(batches), sorted(snapshots)
+            self._write(latest_values(spark, self.root, self.keys, upto=batch_id), "snapshot", batch_id)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        """Write a folder, then note it in the table of finished folders."""
+        rows.write.mode("overwrite").parquet(os.path.join(self.root, f"{kind}={batch_id:012d}"))
+        (rows.sparkSession.range(1).select(F.lit(kind).alias("kind"), F.lit(batch_id).cast("long").alias("id"))
+         .write.mode("append").parquet(os.path.join(self.root, FINISHED)))
+
+
+def _finished(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
+    """Ids of the finished batches and snapshots of a change log."""
+    try:
+        noted = spark.read.schema("kind string, id long").parquet(os.path.join(root, FINISHED)).distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        noted = []
+    return tuple(sorted(r["id"] for r in noted if r["kind"] == kind) for kind in ("batch", "snapshot"))
 
 
 def latest_values(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
-    """The newest row per key of a change log, up to batch ``upto``; None when the log is empty."""
-    batches, snapshots = _listing(spark, root)
+    """The newest row per key of a change log, up to batch ``upto``; None when the log is empty.
+
+    With ``upto``, only snapshots of earlier batches are read, so that the one of that batch can be replaced.
+    """
+    batches, snapshots = _finished(spark, root)
     if upto is not None:
         batches = [b for b in batches if b <= upto]
-        snapshots = [b for b in snapshots if b <= upto]
+        snapshots = [b for b in snapshots if b < upto]
     base = snapshots[-1] if snapshots else -1
     parts = []
     if snapshots:
