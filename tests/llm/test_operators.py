@@ -133,6 +133,16 @@ def test_quality_counts_and_adaptive_cutoffs(spark, docs, texts):
     assert sorted(r.doc_id for r in judged.where("not kept").collect()) == [600, 601, 602, 603, 604]
 
 
+def test_token_scores_add_up_over_words_and_cleared_caches(monkeypatch):
+    monkeypatch.setattr(language, "CACHED_TOKENS", 8)
+    scores = np.array([[-1, -2], [-4, -3], [-5, -7], [-6, -8]], np.float32)
+    model = language.LanguageModel(["x", "y"], {"one": 0, "two": 1}, {"_z": 2, "z_": 3}, scores)
+    # "z" is unknown and takes the mean of its two bigrams; digits and signs have no word.
+    text = "One,two one-ONE 12 z! (two) -- z a b c d e one two/z"
+    total = language.TokenScores(model).total(language.tokens_of(text))
+    assert total.tolist() == [4 * -1 + 3 * -4 + 3 * -5.5, 4 * -2 + 3 * -3 + 3 * -7.5, 4 + 3 + 3 + 5]
+
+
 def test_shards_are_even_and_stable(docs):
     names = [f"s{k}" for k in range(20)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
