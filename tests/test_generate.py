@@ -83,38 +83,44 @@ def test_outcome_rates_within_five_se(spark):
         assert abs(counts[label] / n - p) <= 5 * math.sqrt(p * (1 - p) / n), label
 
 
-def test_cut_off_matches_brute_force(spark):
-    from inboxlens.operators.expand import send_schedule
-    from inboxlens.schemas import CAMPAIGNS
-    import datetime as dt
-    lists = [list(range(1000 * i, 1000 * i + 300)) for i in range(1, 4)]
-    camps = spark.createDataFrame(
-        [(i + 100, "n", "d", "s", "Template 0", 1.0, dt.date(2024, 1, 1), dt.date(2024, 1, 30), lst)
-         for i, lst in enumerate(lists)], CAMPAIGNS)
-    fast = funnel.gen_events(camps, seed=4, partitions=4)
-    labelled = funnel.funnel_outcome(send_schedule(funnel.with_click_assets(camps, 4), keep=["n_targets", "cta"]),
-                                     seed=4)
-    brute = funnel.emit_funnel_events(labelled.join(
-        labelled.where(F.col("outcome") == "opt-out").groupBy("compaign_id", "day")
-        .agg(F.min("list_pos").alias("_m")), ["compaign_id", "day"], "left")
-        .where(F.col("_m").isNull() | (F.col("list_pos") <= F.col("_m"))).drop("_m"), seed=4)
-    assert same_rows(fast, brute)
-
-
-def test_long_list_without_early_optout_is_exact(spark):
-    from inboxlens.operators.expand import send_schedule
-    from inboxlens.schemas import CAMPAIGNS
-    import datetime as dt
-    camps = spark.createDataFrame(
-        [(7, "n", "d", "s", "Template 0", 1.0, dt.date(2024, 1, 1), dt.date(2024, 12, 31), list(range(2000)))],
-        CAMPAIGNS)
-    fast = funnel.gen_events(camps, seed=1, partitions=2).where(F.col("event_type") == "sent")
-    per_day = fast.groupBy(F.to_date("event_date")).count().collect()
-    assert max(r["count"] for r in per_day) > 64
-    labelled = funnel.funnel_outcome(send_schedule(camps), seed=1)
-    m = labelled.where(F.col("outcome") == "opt-out").groupBy("day").agg(F.min("list_pos").alias("m"))
-    expected = labelled.join(m, "day", "left").where(F.col("m").isNull() | (F.col("list_pos") <= F.col("m"))).count()
-    assert fast.count() == expected
+@pytest.fixture(scope="module")
+def long_lists(spark):
+    """Events of 40 campaigns that mail 2,000 contacts and 40 that mail 10, each for a year."""
+    rows = spark.range(80).select(
+        F.col("id").alias("compaign_id"), F.to_date(F.lit("2024-01-01")).alias("start_date"),
+        F.to_date(F.lit("2024-12-31")).alias("end_date"),
+        F.expr("sequence(0L, if(id < 40, 1999L, 9L))").alias("mailing_list"))
+    return funnel.gen_events(rows, seed=4, partitions=4).withColumn("day", F.to_date("event_date")).cache()
+
+
+def within_five_se(count, n, p):
+    return abs(count / n - p) <= 5 * math.sqrt(p * (1 - p) / n)
+
+
+def test_first_optout_stops_the_day(long_lists):
+    days = long_lists.groupBy("compaign_id", "day").agg(
+        F.count_if(F.col("event_type") == "sent").alias("sends"),
+        F.max(F.when(F.col("event_type") == "sent", F.col("contact_id"))).alias("last"),
+        F.count_if(F.col("event_type") == "optout_click").alias("optouts"),
+        F.max(F.when(F.col("event_type") == "optout_click", F.col("contact_id"))).alias("optout")).collect()
+    assert len(days) == 80 * 366
+    assert all(d.last == d.sends - 1 for d in days)
+    assert all((d.optouts, d.optout) == (1, d.last) or (d.optouts == 0 and d.sends == 10) for d in days)
+    stay, n = 1 - funnel.P_OPTOUT, 40 * 366
+    for sends in (1, 5, 20, 64, 90):
+        assert within_five_se(sum(d.sends > sends for d in days if d.compaign_id < 40), n, stay ** sends), sends
+    assert within_five_se(sum(d.optouts == 0 for d in days), n, stay ** 10)
+
+
+def test_generated_sends_have_the_funnel_rates(long_lists):
+    # Every outcome leaves its own last event; of all sends made, each outcome has its plain share.
+    counts = {r.event_type: r["count"] for r in long_lists.groupBy("event_type").count().collect()}
+    n, p = counts["sent"], dict(funnel.OUTCOMES)
+    assert within_five_se(counts["delivered"], n, 1 - p["undelivered"])
+    assert within_five_se(counts["spam"], n, p["spam"])
+    assert within_five_se(counts["html_open"], n, p["opt-out"] + p["click"] + p["open only"])
+    assert within_five_se(counts["optout_click"], n, p["opt-out"])
+    assert within_five_se(counts["click"], n, p["click"])
 
 
 def test_same_rows_for_any_partitioning(spark):
