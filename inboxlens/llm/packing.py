@@ -12,50 +12,47 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.llm.tables import running_total, stored
 
 #: Split pattern that belongs to the byte-level BPE vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SPECIAL = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
-CACHED_WORDS = 400_000
+#: White space inside a text that is too long for the split pattern's stack.
+LONG_SPACE = 50_000
+_LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}+")
 #: Rows that one task ranks at a time, on average.
 BLOCK_ROWS = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class TokenBytes(dict):
-    """Ids of text parts as little-endian 32-bit bytes; remembers a bounded number of parts."""
+def load_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The byte-level BPE encoding of a rank file."""
+    with open(vocabulary, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
-    def __init__(self, vocabulary: str) -> None:
-        super().__init__()
-        import tiktoken
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
-    def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.encoding.encode(part, allowed_special="all"), "<u4").tobytes()
-        if len(part) < 40:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[part] = ids
-        return ids
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text of any length.
 
-    def encode(self, text: str) -> bytes:
-        """A token never spans a single space and the character before it, so parts between them are encoded alone."""
-        parts = text.split(" ")
-        if "" in parts or any(p[0].isspace() or p[-1].isspace() for p in parts):
-            return self[text]
-        return self[parts[0]] + b"".join([self[" " + p] for p in parts[1:]])
+    White space before a word is one part up to its last character, so a long
+    run can be cut there without changing the ids.
+    """
+    cuts = [m.end() - 1 for m in _LONG_SPACE.finditer(text) if m.end() < len(text)] if len(text) > LONG_SPACE else []
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], allowed_special="all")
+                           for a, b in pairwise([0, *cuts, len(text)])])
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS, id_column: str = "doc_id",
@@ -67,14 +64,14 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS
     counts as empty.  ``vocabulary`` is the path of a rank file.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = TokenBytes(vocabulary), np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encoding = load_encoding(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokens.encode(text.as_py() or "") + end
-                total = len(ids) // 4
+                ids = np.append(token_ids(encoding, text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
+                total = len(ids)
                 at = [0, *range(total % length or length, total, length), total]
-                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(at, at[1:]))]
+                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(at, at[1:]))]
             yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
                                              .astype({"doc_id": "Int64", "piece": "int32"}), preserve_index=False)
 

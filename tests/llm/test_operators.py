@@ -186,6 +186,14 @@ def test_packing_round_trip(docs, texts):
     assert len(sequences) <= len(free)
 
 
+def test_long_white_space_keeps_its_token_ids():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = packing.load_encoding(vocabulary_path())
+    for text in ("", "a" + " " * 1_200_000 + "b", "a  b" + "\n" * 60_000 + " c" + "\t" * 60_000, " " * 50_000 + "x " * 3):
+        assert packing.token_ids(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_uses_every_piece_once():
     histogram = np.random.default_rng(5).integers(0, 300, 257)
     histogram[0] = 0
