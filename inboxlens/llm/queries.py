@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import exact_dedup as exact
-from inboxlens.llm import (language, line_chunks, line_quality, mixing, near_dedup, packing, passages, quality_rules,
+from inboxlens.llm import (language, line_quality, line_runs, mixing, near_dedup, packing, passages, quality_rules,
                            sharding)
 from inboxlens.llm.tables import word_count
 
@@ -75,8 +75,8 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every document, how many went as part of a repeated chunk, and a digest of the rest."""
-    kept = line_chunks.drop_repeated_chunks(_documents(spark, data_dir))
+    """Lines of every document, how many went as part of a repeated run, and a digest of the rest."""
+    kept = line_runs.drop_repeated_runs(_documents(spark, data_dir))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inboxlens.llm import (exact_dedup, language, line_chunks, line_quality, mixing, near_dedup, packing, passages,
+from inboxlens.llm import (exact_dedup, language, line_quality, line_runs, mixing, near_dedup, packing, passages,
                            quality_rules, sharding)
 from inboxlens.llm.queries import vocabulary_path
 
@@ -51,7 +51,7 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     model = language.fit_languages(none)
     for result in (exact_dedup.exact_duplicates(none), near_dedup.near_duplicates(none), mixing.mix_sources(none),
-                   passages.drop_repeated_passages(none), line_chunks.drop_repeated_chunks(none),
+                   passages.drop_repeated_passages(none), line_runs.drop_repeated_runs(none),
                    quality_rules.judge_quality(none), packing.pack_documents(none, vocabulary_path()),
                    sharding.assign_shards(none, ["a", "b"]), language.predict_languages(none, model),
                    line_quality.score_quality(none, None)):
@@ -100,21 +100,38 @@ def test_repeated_passages(docs, texts):
     assert all(r.words_sha256 == hashlib.sha256(b" ".join(split(texts[r.doc_id]))).hexdigest() for r in found)
 
 
-def test_repeated_chunks(docs, texts):
-    chunks = dict(docs.select("doc_id", line_chunks.line_chunks(F.coalesce("text", F.lit("")))).collect())
-    seen, want = set(), {}
+def without_repeated_runs(texts):
+    """Text and number of removed lines of each document, from one dictionary of line pairs."""
+    first, result = {}, []
     for i, text in enumerate(texts):
-        assert "\n".join(chunks[i]) == (text or "")
-        kept = []
-        for chunk in chunks[i]:
-            several = sum(bool(split(line)) for line in chunk.split("\n")) > 1
-            if not (several and chunk in seen):
-                kept.append(chunk)
-            seen.add(chunk)
-        want[i] = "\n".join(kept)
-    found = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(docs).collect()}
-    assert {i: r.text for i, r in found.items()} == want
-    assert sum(r.n_removed for r in found.values()) > 10
+        lines, gone = (text or "").split("\n"), set()
+        full = [k for k, line in enumerate(lines) if split(line)]
+        for a, b in zip(full, full[1:]):
+            doc, *kept = first.setdefault("\n".join(lines[a:b + 1]), (i, a, b))
+            if (doc, *kept) != (i, a, b):
+                gone.update(k for k in range(a, b + 1) if doc < i or not kept[0] <= k <= kept[1])
+        result.append(("\n".join(line for k, line in enumerate(lines) if k not in gone), len(lines), len(gone)))
+    return result
+
+
+def test_repeated_runs_of_lines(docs, texts):
+    want = without_repeated_runs(texts)
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_runs.drop_repeated_runs(docs).collect()}
+    assert found == dict(enumerate(want))
+    assert sum(n for *_, n in want) == 4 * 12  # all shared lines of the documents that end in "tail"
+
+
+def test_short_and_long_runs_go_whole(spark):
+    line = [f"made up line {k}" for k in range(60)]
+    texts = ["\n".join(line), *("\n".join([f"top {k} {n}", *line[k:k + n], f"end {k} {n}"]) for k in range(0, 40, 3) for n in (1, 2, 3, 20)),
+             "a\n \n\nb\n\nc", "\n\na\n \n\nb\n\n\nc\n", "\nc", "\nc", "x\nx\nx\nx\ny", "x\n\nx\n\nx", "x\n\nx", "p\nq\np\nq\np"]
+    rows = [*enumerate(texts), (None, texts[0]), (None, "top 0 1\nmade up line 0"), (3, texts[3])]
+    found = line_runs.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = without_repeated_runs(texts)
+    assert want[2] == ("top 0 2\nend 0 2", 4, 2) and want[4] == ("top 0 20\nend 0 20", 22, 20)
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_removed) for r in found if r.doc_id is not None) == sorted(
+        [(i, *w) for i, w in enumerate(want)] + [(3, *want[3])])
+    assert sorted((r.text, r.n_removed) for r in found if r.doc_id is None) == sorted((t, 0) for i, t in rows if i is None)
 
 
 def test_quality_counts_and_adaptive_cutoffs(spark, docs, texts):
