@@ -23,6 +23,8 @@ from inboxlens.session import checkpoint_root
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and texts without letters."""
     model = fit_languages(docs)
+    if not model.languages:  # no document is labelled, so there is nothing to tell languages apart by
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

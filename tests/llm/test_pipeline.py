@@ -22,3 +22,18 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark, tmp_path):
     assert kept["near_dedup"] == list(range(1, 31))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} <= set(kept["near_dedup"])
+
+
+SCHEMA = "doc_id long, text string, lang string, source string"
+
+
+def made_up_texts(n):
+    return [" ".join("abcdefghij"[int(c)] * 3 for c in str(7 ** (60 + k))) for k in range(n)]
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = [*made_up_texts(3), "é", None, "", "12 34 !"]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
