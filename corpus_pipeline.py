@@ -11,12 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm.exact_dedup import exact_duplicates
+from inboxlens.llm.exact_dedup import exact_duplicates, sha256
 from inboxlens.llm.language import UNKNOWN, fit_languages, predict_languages
 from inboxlens.llm.mixing import mix_sources
 from inboxlens.llm.near_dedup import near_duplicates
 from inboxlens.llm.packing import pack_documents
 from inboxlens.llm.queries import vocabulary_path
+from inboxlens.llm.tables import ascii_lower, stored
 from inboxlens.session import checkpoint_root
 
 
@@ -29,22 +30,37 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the largest id of every group of equal texts, once if its row is repeated."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the document with the largest id of every group of equal texts, once if its row is repeated.
+
+    One without an id stays if its whole group has none.
+    """
+    kept = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest").alias("_key"))
+    keyed = docs.withColumn("_key", F.struct("doc_id", sha256(ascii_lower(F.col("text"))).alias("digest")))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group that shares 80% of its five-word shingles."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of every group that shares 80% of its five-word shingles.
+
+    One without an id stays if its whole group has none.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    kept = (rows.select("_row", order.alias("_order")).join(groups, "_row")
+            .groupBy("component_id").agg(F.min("_order")["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; the total size stays."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("_copies"))
-    copies = copies.dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode("_copies")).select(docs.columns)
+    """Repeat or leave out documents so that the sources meet their weights; the total size stays.
+
+    Documents without an id are told apart by their texts.
+    """
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.when(F.col("doc_id").isNull(), sha256(F.col("text"))).alias("digest")))
+    copies = mix_sources(keyed, id_column="_key").where("copies > 0").select(
+        F.col("doc_id").alias("_key"), F.sequence(F.lit(1), "copies").alias("_copies")).dropDuplicates(["_key"])
+    return keyed.join(copies, "_key").withColumn("_copy", F.explode("_copies")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -37,3 +37,19 @@ def test_unlabelled_documents_stay(spark):
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+
+
+def test_documents_without_an_id_stay(spark, tmp_path):
+    a, b, c, d, e = made_up_texts(5)
+    rows = [(None, a), (None, b), (None, b.upper()), (None, c), (7, c), (8, d), (None, d + " more"), (None, e), (None, e + " more")]
+    spark.createDataFrame([(i, t, "en", "s") for i, t in rows], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    docs, kept = spark.read.parquet(str(tmp_path / "documents.parquet")), []
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        kept.append(sorted((r.doc_id or 0, r.text.lower().replace(" more", "")) for r in docs.collect()))
+    exact, near, mixed = kept
+    assert exact == sorted([(0, a), (0, b), (7, c), (8, d), (0, d), (0, e), (0, e)])
+    assert near == sorted([(0, a), (0, b), (7, c), (8, d), (0, e)])
+    assert set(mixed) <= set(near) and {i for i, _ in mixed} >= {0}
+    assert corpus_pipeline.run(spark, str(tmp_path)).where("doc_id is null").count() > 0
