@@ -109,11 +109,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str
     ``kept_text`` holds the kept words, joined by one space; it is null where
     the document keeps all its words, whose digest in that form is
     ``words_sha256``.  Null counts as empty.  Ids are integers and name one text
-    each; repeated rows are all returned.  An empty table gives no rows.
+    each; repeated rows are all returned.  A row without an id keeps its words and
+    takes none from others.  An empty table gives no rows.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     traces = stored(docs.mapInArrow(partial(_trace, window), TRACES))
-    paths = traces.select("doc_id", F.inline(F.arrays_zip("anchors", "paths", "starts", "sizes"))).toDF(
+    paths = traces.where("doc_id is not null").select("doc_id", F.inline(F.arrays_zip("anchors", "paths", "starts", "sizes"))).toDF(
         "doc_id", "anchor", "path", "start", "size")
     anchors = (paths.groupBy("anchor").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
                                            F.min("path").alias("low"), F.max("path").alias("high"))

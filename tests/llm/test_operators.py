@@ -100,6 +100,15 @@ def test_repeated_passages(docs, texts):
     assert all(r.words_sha256 == hashlib.sha256(b" ".join(split(texts[r.doc_id]))).hexdigest() for r in found)
 
 
+def test_passages_of_a_row_without_an_id(spark):
+    passage = prose(7, 55)
+    texts = [" ".join([*prose(300 + k, 40), *passage, *prose(400 + k, 40)]) for k in range(4)]
+    rows = [(None, texts[0]), *enumerate(texts)]
+    found = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    alone = [" ".join([*prose(300 + k, 40), *prose(400 + k, 40)]) for k in range(4)]
+    assert {r.doc_id: r.kept_text for r in found} == {None: None, 0: None, 1: alone[1], 2: alone[2], 3: alone[3]}
+
+
 def without_repeated_runs(texts):
     """Text and number of removed lines of each document, from one dictionary of line pairs."""
     first, result = {}, []
