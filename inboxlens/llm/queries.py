@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import exact_dedup as exact
-from inboxlens.llm import (language, line_quality, line_runs, mixing, near_dedup, packing, passages, quality_rules,
-                           sharding)
-from inboxlens.llm.tables import word_count
+from inboxlens.llm import (clustering, language, line_quality, line_runs, manifest, mixing, near_dedup, packing, passages,
+                           quality_rules, search, sharding)
+from inboxlens.llm.tables import ascii_lower, word_count
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
@@ -94,3 +94,24 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     model = line_quality.fit_line_quality(docs.where("not held_out").join(labels, "doc_id"))
     return line_quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against a copy in which a fifth of the texts lost their capitals."""
+    altered = F.when(F.col("text").isNotNull() & (_fold("doc_id", 5) == 0), ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    return manifest.build_manifest(_documents(spark, data_dir), found={"text": altered}).drop("source")
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding vector's cluster among 40, its distance and the spread of the clusters."""
+    return clustering.cluster_vectors(_embeddings(spark, data_dir))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest scores for every fiftieth vector."""
+    vectors = _embeddings(spark, data_dir)
+    return search.top_scores(vectors, vectors.where("vec_id % 50 = 0"))
