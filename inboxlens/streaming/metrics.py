@@ -10,20 +10,17 @@ No watermark is set, so late rows, even weeks late, are counted in their own
 day and a late click earlier than a known first click moves that unique
 click to the earlier day; nothing is dropped for lateness.  Both run in
 update mode, so each micro-batch emits only the keys it changed, with their
-full current values; the sink writes those rows into a change log folder
-named after the batch.  A batch replayed after a failure rewrites the same
-folder with the same rows, so the result is exactly once.  Work per batch is
-proportional to the batch; every few batches the sink also writes a
-snapshot of the latest value per key, and reading the metrics combines the
-newest snapshot with the batches after it, then joins the totals with the
-first clicks per day.
+full current values.  The sink overwrites the batch's own partition of a table
+with those rows, so a batch replayed after a failure leaves them once.  The
+newest row of each key is its current value; the totals and the first clicks
+per day are then joined.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +31,6 @@ from inboxlens.streaming.ingest import event_stream
 TOTALS = [name for name, _ in TYPE_TOTALS]
 COUNT_KEYS = ["date", "compaign_id"]
 FIRST_KEYS = ["compaign_id", "contact_id"]
-#: Table inside a change log that names its finished batches and snapshots.
-FINISHED = "finished"
 
 
 def day_totals(events: DataFrame) -> DataFrame:
@@ -51,68 +46,20 @@ def click_firsts(events: DataFrame) -> DataFrame:
                  F.max(F.col("event_date").isNull()).alias("null_click")))
 
 
-class ChangeLog:
-    """``foreachBatch`` sink writing a batch's changed rows to ``root/batch=<id>``.
-
-    Every ``snapshot_every`` batches it also writes ``root/snapshot=<id>``: the
-    latest value per key up to that batch, so reads combine the newest
-    snapshot with the few batches after it instead of the whole log.  Both
-    writes replace their folder, so a replayed batch leaves the same files.
-    """
-
-    def __init__(self, root: str, keys: list[str], snapshot_every: int = 20):
-        self.root = root
-        self.keys = keys
-        self.snapshot_every = snapshot_every
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        self._write(changed, "batch", batch_id)
-        if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
-            self._write(latest_values(spark, self.root, self.keys, upto=batch_id), "snapshot", batch_id)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        """Write a folder, then note it in the table of finished folders."""
-        rows.write.mode("overwrite").parquet(os.path.join(self.root, f"{kind}={batch_id:012d}"))
-        (rows.sparkSession.range(1).select(F.lit(kind).alias("kind"), F.lit(batch_id).cast("long").alias("id"))
-         .write.mode("append").parquet(os.path.join(self.root, FINISHED)))
-
-
-def _finished(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
-    """Ids of the finished batches and snapshots of a change log."""
-    try:
-        noted = spark.read.schema("kind string, id long").parquet(os.path.join(root, FINISHED)).distinct().collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        noted = []
-    return tuple(sorted(r["id"] for r in noted if r["kind"] == kind) for kind in ("batch", "snapshot"))
-
-
-def latest_values(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
-    """The newest row per key of a change log, up to batch ``upto``; None when the log is empty.
-
-    With ``upto``, only snapshots of earlier batches are read, so that the one of that batch can be replaced.
-    """
-    batches, snapshots = _finished(spark, root)
-    if upto is not None:
-        batches = [b for b in batches if b <= upto]
-        snapshots = [b for b in snapshots if b < upto]
-    base = snapshots[-1] if snapshots else -1
-    parts = []
-    if snapshots:
-        parts.append(spark.read.parquet(os.path.join(root, f"snapshot={base:012d}")))
-    later = [os.path.join(root, f"batch={b:012d}") for b in batches if b > base]
-    if later:
-        parts.append(spark.read.option("basePath", root).parquet(*later)
-                     .withColumn("batch", F.col("batch").cast("long")))
-    if not parts:
-        return None
-    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"),
-                                    F.max("batch").alias("batch"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "batch")
+def keep_changes(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that puts a batch's changed rows in their own partition of the table folder."""
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+
+    return write
+
+
+def latest_values(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table of changes."""
+    changes = spark.read.parquet(table)
+    values = [c for c in changes.columns if c not in [*keys, "batch"]]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
 
 
 def daily_from_state(counts: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -129,25 +76,18 @@ def daily_from_state(counts: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def latest_metrics(spark: SparkSession, state_root: str) -> DataFrame:
     """The daily metrics as of the last completed micro-batch."""
-    counts = latest_values(spark, os.path.join(state_root, "day_totals"), COUNT_KEYS)
-    firsts = latest_values(spark, os.path.join(state_root, "first_clicks"), FIRST_KEYS)
-    if counts is None:
-        raise FileNotFoundError(f"no completed micro-batch under {state_root}")
-    if firsts is None:
-        firsts = spark.createDataFrame([], "compaign_id bigint, contact_id bigint, first_click timestamp, "
-                                           "null_click boolean")
-    return daily_from_state(counts.drop("batch"), firsts.drop("batch"))
+    return daily_from_state(latest_values(spark, os.path.join(state_root, "day_totals"), COUNT_KEYS),
+                            latest_values(spark, os.path.join(state_root, "first_clicks"), FIRST_KEYS))
 
 
 def metrics_daily_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, snapshot_every: int = 20) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every event file now under ``source`` and return the up-to-date daily metrics."""
     events = event_stream(spark, source, max_files_per_trigger)
     queries = []
-    for name, frame, keys in (("day_totals", day_totals(events), COUNT_KEYS),
-                              ("first_clicks", click_firsts(events), FIRST_KEYS)):
+    for name, frame in (("day_totals", day_totals(events)), ("first_clicks", click_firsts(events))):
         queries.append(frame.writeStream.outputMode("update")
-                       .foreachBatch(ChangeLog(os.path.join(state_root, name), keys, snapshot_every))
+                       .foreachBatch(keep_changes(os.path.join(state_root, name)))
                        .option("checkpointLocation", os.path.join(checkpoint, name))
                        .trigger(availableNow=True)
                        .start())

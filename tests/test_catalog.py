@@ -66,9 +66,13 @@ def test_leftover_files_do_not_stop_publishing(spark):
     catalog.persist_table(spark.range(1), f"{ns}.other", "o")
     folder = catalog.table_location(spark, f"{ns}.other").rsplit("/", 1)[0]
     spark.range(9).write.parquet(f"{folder}/numbers")
-    for n in (3, 4):
+    for n in (3, 4, 5):
         assert catalog.persist_table(spark.range(n), f"{ns}.numbers", "n").count() == n
         assert catalog.table_comment(spark, f"{ns}.numbers") == "n"
+        assert spark.catalog.getTable(f"{ns}.numbers").tableType == "MANAGED"
+    assert {t.name for t in spark.catalog.listTables(ns)} == {"other", "numbers"}
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(folder.removeprefix("file:"))
+    assert rows.count() == 1 + 9 + 5  # the other table, the leftover files, one copy of the numbers
 
 
 def test_view_tracks_table_and_rerun(spark, odd, sf001):

@@ -81,10 +81,9 @@ def test_stream_metrics_with_late_rows_and_restart(spark, odd):
     os.makedirs(source)
     state, ckpt = os.path.join(work, "state"), os.path.join(work, "checkpoint")
     _land(paths, source, 1)
-    stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1, snapshot_every=2)
+    stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1)
     _land(paths, source, 4)
-    result = stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1,
-                                                 snapshot_every=2)
+    result = stream_metrics.metrics_daily_stream(spark, source, state, ckpt, max_files_per_trigger=1)
     assert same_rows(result, metrics.metrics_daily_by_campaign(events))
 
 
@@ -93,23 +92,43 @@ def test_replayed_batch_is_idempotent(spark, odd):
     is_early = F.coalesce(F.col("event_date") < F.lit("2025-06-01").cast("timestamp"), F.lit(False))
     early, late = events.where(is_early), events.where(~is_early)
     state = tempfile.mkdtemp(prefix="state-")
-    totals = stream_metrics.ChangeLog(os.path.join(state, "day_totals"), stream_metrics.COUNT_KEYS, 2)
-    firsts = stream_metrics.ChangeLog(os.path.join(state, "first_clicks"), stream_metrics.FIRST_KEYS, 2)
-    # batch 0 sees the late half, batch 1 everything; batch 1 is written twice as after a failure
-    totals(stream_metrics.day_totals(late), 0)
-    firsts(stream_metrics.click_firsts(late), 0)
-    for _ in range(2):
-        totals(stream_metrics.day_totals(events), 1)
-        firsts(stream_metrics.click_firsts(events), 1)
-    assert os.path.exists(os.path.join(state, "day_totals", f"snapshot={1:012d}", "_SUCCESS"))
-    assert same_rows(stream_metrics.latest_metrics(spark, state), metrics.metrics_daily_by_campaign(events))
-    # a later batch on top of the snapshot repeats the full values; the result stays the same
-    totals(stream_metrics.day_totals(events), 2)
-    firsts(stream_metrics.click_firsts(events), 2)
+    totals = stream_metrics.keep_changes(os.path.join(state, "day_totals"))
+    firsts = stream_metrics.keep_changes(os.path.join(state, "first_clicks"))
+    # batch 0 sees the late half, later ones everything; batch 10 is written twice as after a failure
+    for batch, rows in ((0, late), (9, late), (10, events), (10, events)):
+        totals(stream_metrics.day_totals(rows), batch)
+        firsts(stream_metrics.click_firsts(rows), batch)
     assert same_rows(stream_metrics.latest_metrics(spark, state), metrics.metrics_daily_by_campaign(events))
     assert early.count() + late.count() == events.count()
 
 
+def test_refresh_goes_on_after_a_stop_and_in_a_catalog_without_the_table(spark, odd):
+    events, paths = _arrivals(spark, odd, 4)
+    work = tempfile.mkdtemp(prefix="refresh-")
+    source, progress = os.path.join(work, "source"), os.path.join(work, "progress")
+    os.makedirs(source)
+    earlier, later = spark.read.parquet(paths[0]), paths[1:]
+    refresh = lambda: ingest.refresh_published_metrics(earlier, source, "spark_catalog.stream_test_refresh", progress, 1)
+    _land(later, source, 2)
+    assert refresh().agg(F.sum("total_sent")).first()[0] == spark.read.parquet(*paths[:3]).where("event_type = 'sent'").count()
+    # As if the application had stopped after it wrote the last batch, before it noted that.
+    (run,) = os.listdir(progress)
+    commits = os.path.join(progress, run, "commits")
+    newest = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (newest, f".{newest}.crc"):
+        os.remove(os.path.join(commits, name))
+    _land(later, source, 3)
+    want = metrics.metrics_daily_rolling(events)
+    assert same_rows(refresh(), want)
+    assert same_rows(refresh(), want)
+    # A later application may have another catalog, with the table's files left over.
+    table = "stream_test_refresh.events"
+    folder = catalog.table_location(spark, table)
+    spark.sql(f"DROP TABLE {table}")
+    events.write.parquet(folder)
+    assert same_rows(refresh(), want)
+
+
 def test_jobs_rerun_in_one_application(spark, sf0001):
     first = jobs.ingest_events_stream(spark, sf0001).count()
     again = jobs.ingest_events_stream(spark, sf0001).count()
