@@ -197,3 +197,27 @@ def approx_daily_distinct_clickers(events: DataFrame, rsd: float = 0.02) -> Data
     clicks = _click_rows(events)
     return (clicks.groupBy(event_day(clicks).alias("date"), "compaign_id")
             .agg(F.approx_count_distinct("contact_id", rsd).alias("approx_clickers")))
+
+
+def metrics_trailing_week(events: DataFrame, days: int = 7) -> DataFrame:
+    """Per campaign and day with any event: event totals and distinct clickers over the ``days`` days ending then.
+
+    Totals slide over the daily ones.  A contact counts from a day with a click
+    until ``days`` days later or its next such day; the starts and stops of these
+    spans add up to the number of distinct contacts, whose ids are never gathered.
+    """
+    dated = events.where(F.col("compaign_id").isNotNull() & F.col("event_date").isNotNull())
+    daily = event_type_counts(dated).withColumns({"has_events": F.lit(True), "change": F.lit(0)})
+    clicks = dated.where("event_type = 'click' and contact_id is not null")
+    clicked = clicks.select(event_day(clicks).alias("date"), "compaign_id", "contact_id").distinct()
+    later = F.lead("date").over(Window.partitionBy("compaign_id", "contact_id").orderBy("date"))
+    spans = clicked.withColumn("until", F.least(later, F.date_add("date", days)))
+    changes = spans.select("compaign_id", F.inline(F.array(
+        F.struct("date", F.lit(1).alias("change")), F.struct(F.col("until").alias("date"), F.lit(-1).alias("change")))))
+    totals = [name for name, _ in TYPE_TOTALS]
+    both = (daily.unionByName(changes, allowMissingColumns=True).groupBy("compaign_id", "date")
+            .agg(F.sum("change").alias("change"), F.max("has_events").alias("has_events"), *[F.sum(c).alias(c) for c in totals]))
+    by_day = Window.partitionBy("compaign_id").orderBy(F.unix_date("date"))
+    week = by_day.rangeBetween(1 - days, 0)
+    return both.select("date", "compaign_id", F.sum("change").over(by_day).alias("unique_clickers"),
+                       *[F.sum(c).over(week).alias(c) for c in totals], "has_events").where("has_events").drop("has_events")

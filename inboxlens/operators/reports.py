@@ -295,3 +295,26 @@ def contact_journey(events: DataFrame) -> DataFrame:
     return per_pair.select("compaign_id", "contact_id", "sends", "first_day", "last_day",
                            F.transform("_days", lambda d: d["outcome"]).alias("journey"),
                            F.element_at("_days", -1)["outcome"].alias("last_outcome"))
+
+
+#: Words that make a reply positive or negative, in lower case.
+POSITIVE_WORDS = ("good", "great", "clear", "useful", "loved", "super", "buena", "merci")
+NEGATIVE_WORDS = ("bad", "poor", "broken", "never", "too", "above", "demasiados", "pas")
+
+
+def feedback_sentiment_by_campaign(feedbacks: DataFrame, positive: tuple[str, ...] = POSITIVE_WORDS,
+                                   negative: tuple[str, ...] = NEGATIVE_WORDS) -> DataFrame:
+    """Share of positive, neutral and negative replies per campaign.
+
+    A reply is positive if it has more positive than negative words, and neutral
+    if it has as many.  Words are runs of letters and combining marks of any
+    script, compared without case.  Blank replies don't count.
+    """
+    words = F.regexp_extract_all(F.lower("feedbacks"), F.lit(r"([\p{L}\p{M}]+)"), F.lit(1))
+    replies = feedbacks.where(F.col("compaign_id").isNotNull() & F.col("feedbacks").rlike(r"[^ \t\r\n]")).select(
+        "compaign_id", F.aggregate(words, F.lit(0), lambda score, w: score + F.when(w.isin(*positive), 1).when(w.isin(*negative), -1).otherwise(0))
+        .alias("score"))
+    score = F.col("score")
+    return replies.groupBy("compaign_id").agg(
+        F.count(F.lit(1)).alias("replies"), F.avg((score > 0).cast("int")).alias("positive_share"),
+        F.avg((score == 0).cast("int")).alias("neutral_share"), F.avg((score < 0).cast("int")).alias("negative_share"))

@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.operators import checks, drawn, expand, funnel, metrics, reports, sampling, text
+from inboxlens.operators import checks, drawn, expand, exposure, funnel, metrics, reports, sampling, text
 from inboxlens import schemas
-from inboxlens.plans import catalog
+from inboxlens.plans import catalog, upkeep
 from inboxlens.session import app_folder, checkpoint_root, run_key
 from inboxlens.sources import generate
 from inboxlens.streaming import ingest
@@ -75,6 +75,10 @@ def approx_daily_distinct_clickers(spark: SparkSession, data_dir: str) -> DataFr
     return metrics.approx_daily_distinct_clickers(_events(spark, data_dir))
 
 
+def metrics_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.metrics_trailing_week(_events(spark, data_dir))
+
+
 # --- reports -------------------------------------------------------------
 
 def campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +160,23 @@ def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _table(spark, data_dir, "issues"), _table(spark, data_dir, "feedbacks"))
 
 
+def feedback_sentiment_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.feedback_sentiment_by_campaign(_table(spark, data_dir, "feedbacks"))
+
+
+def contact_mail_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.contact_mail_pressure(_events(spark, data_dir))
+
+
+def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.campaign_overlap(_table(spark, data_dir, "compaigns"))
+
+
+def complaint_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.complaint_evidence(_table(spark, data_dir, "issues"), _table(spark, data_dir, "compaigns"),
+                                       _events(spark, data_dir))
+
+
 # --- data-quality checks -------------------------------------------------
 
 def check_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +442,17 @@ def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{ns}.{schemas.METRICS_VIEW}")
 
 
+def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upkeep.publish_clean_events(spark, job_namespace(spark, "clean", data_dir), _events(spark, data_dir),
+                                       _table(spark, data_dir, "contacts"), _table(spark, data_dir, "compaigns"))
+
+
+def erase_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["contacts", "compaigns", "email_events", "feedbacks", "issues"]
+    return upkeep.erase_contacts(spark, job_namespace(spark, "erased", data_dir),
+                                 {name: _table(spark, data_dir, name) for name in names})
+
+
 # --- streaming -------------------------------------------------------------------
 
 def event_files(data_dir: str) -> str:

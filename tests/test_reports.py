@@ -10,7 +10,9 @@ ORACLE_JOBS = ["campaign_totals", "campaign_rates", "cost_per_unique_click", "fu
                "funnel_by_department", "funnel_by_device", "funnel_by_template", "complaints_by_campaign",
                "feedback_by_campaign", "top_click_targets", "cta_clicks", "first_click_delay",
                "prospect_engagement", "optout_flag_mismatch", "sends_after_optout",
-               "active_campaigns_per_day", "send_outcomes", "campaign_summary", "contact_journey"]
+               "active_campaigns_per_day", "send_outcomes", "campaign_summary", "contact_journey",
+               "metrics_trailing_week", "contact_mail_pressure", "campaign_overlap", "complaint_evidence",
+               "feedback_sentiment_by_campaign"]
 
 
 @pytest.mark.parametrize("name", ORACLE_JOBS)
