@@ -21,12 +21,26 @@ from inboxlens.llm.tables import ascii_lower, stored
 from inboxlens.session import checkpoint_root
 
 
+def _marks(docs: DataFrame) -> list[str]:
+    return [f"in_{name if name in ('doc_id', 'text', 'source') else k}" for k, name in enumerate(docs.columns)]
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """The documents with column names that begin with ``in_``, which leaves all others to the stages."""
+    return docs.toDF(*_marks(docs))
+
+
+def _unmarked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of the documents under their own names."""
+    return rows.select(_marks(docs)).toDF(*docs.columns)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and texts without letters."""
     model = fit_languages(docs)
     if not model.languages:  # no document is labelled, so there is nothing to tell languages apart by
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return _unmarked(predict_languages(_marked(docs), model, text_column="in_text").where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,9 +48,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     One without an id stays if its whole group has none.
     """
-    kept = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest").alias("_key"))
-    keyed = docs.withColumn("_key", F.struct("doc_id", sha256(ascii_lower(F.col("text"))).alias("digest")))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    kept = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest").alias("key"))
+    keyed = _marked(docs).withColumn("key", F.struct(F.col("in_doc_id").alias("doc_id"), sha256(ascii_lower(F.col("in_text"))).alias("digest")))
+    return _unmarked(keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,12 +58,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     One without an id stays if its whole group has none.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
-    kept = (rows.select("_row", order.alias("_order")).join(groups, "_row")
-            .groupBy("component_id").agg(F.min("_order")["_row"].alias("_row")))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = stored(_marked(docs).withColumn("row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, id_column="row", text_column="in_text").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("in_doc_id").isNull(), "in_doc_id", F.xxhash64("in_text"), "row")
+    kept = (rows.select("row", order.alias("order")).join(groups, "row")
+            .groupBy("component_id").agg(F.min("order")["row"].alias("row")))
+    return _unmarked(rows.join(kept, "row", "left_semi"), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,10 +71,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Documents without an id are told apart by their texts.
     """
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.when(F.col("doc_id").isNull(), sha256(F.col("text"))).alias("digest")))
-    copies = mix_sources(keyed, id_column="_key").where("copies > 0").select(
-        F.col("doc_id").alias("_key"), F.sequence(F.lit(1), "copies").alias("_copies")).dropDuplicates(["_key"])
-    return keyed.join(copies, "_key").withColumn("_copy", F.explode("_copies")).select(docs.columns)
+    doc_id, text = F.col("in_doc_id"), F.col("in_text")
+    keyed = _marked(docs).withColumn("key", F.struct(doc_id.alias("doc_id"), F.when(doc_id.isNull(), sha256(text)).alias("digest")))
+    copies = mix_sources(keyed, id_column="key", text_column="in_text", source_column="in_source").where("copies > 0").select(
+        F.col("doc_id").alias("key"), F.sequence(F.lit(1), "copies").alias("copies")).dropDuplicates(["key"])
+    return _unmarked(keyed.join(copies, "key").withColumn("copy", F.explode("copies")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
