@@ -53,3 +53,14 @@ def test_documents_without_an_id_stay(spark, tmp_path):
     assert near == sorted([(0, a), (0, b), (7, c), (8, d), (0, e)])
     assert set(mixed) <= set(near) and {i for i, _ in mixed} >= {0}
     assert corpus_pipeline.run(spark, str(tmp_path)).where("doc_id is null").count() > 0
+
+
+def test_columns_of_the_documents_come_back_unchanged(spark, tmp_path):
+    names = ["score", "lang_pred", "_row", "_key", "_copy", "row", "key", "copies", "in_text", "component_id", "digest", "a.b"]
+    rows = [(i, t, "en", "s", *(f"{name} {i}" for name in names)) for i, t in enumerate(made_up_texts(12))]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, "").write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        assert set(map(tuple, docs.collect())) <= set(rows) and docs.count() >= 11
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= 11
