@@ -23,7 +23,7 @@ from inboxlens.llm.tables import stored
 
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 GRAMS = (4, 3, 2, 1)
-#: Most entries of the model, shared evenly by the languages: words, and n-grams of each length.
+#: Entries of the model, shared evenly by the languages: words, and n-grams of each length.
 WORDS_KEPT, GRAMS_KEPT = 200_000, 60_000
 #: Tokens, and characters of them, that a task remembers the scores of.
 CACHED_TOKENS, CACHED_CHARACTERS = 300_000, 10_000_000
@@ -72,15 +72,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(grams.values(), pa.int64())], ["lang", "entry", "n"])
 
 
-def _most_frequent(counts: DataFrame, kind: Column, kept: int) -> list[tuple[str, int, str, int, int]]:
-    """(language, kind, entry, count, total) of at most ``kept`` entries of each kind, found through a histogram of counts.
+def _most_frequent(counts: DataFrame, kind: Column, kept: int | None) -> list[tuple[str, int, str, int, int]]:
+    """(language, kind, entry, count, total) of at most ``kept`` entries of each kind, or of all.
 
-    Entries with one count stay or go together, so no task has to sort a vocabulary.
+    An entry that is frequent enough in one language comes with its counts in all
+    of them.  The least count is found through a histogram, where entries with
+    one count stay or go together, so no task has to sort a vocabulary.
     """
     counts = counts.withColumn("kind", kind).withColumn("level", F.floor(F.log2("n") * 16))
     levels = counts.groupBy("lang", "kind", "level").agg(F.count(F.lit(1)).alias("entries"), F.sum("n").alias("n"))
     found = levels.collect()  # some hundreds of levels for each language and kind
-    share = kept // max(1, len({r["lang"] for r in found}))
+    share = math.inf if kept is None else kept // max(1, len({r["lang"] for r in found}))
     least, totals, room = {}, Counter(), {}
     for r in sorted(found, key=lambda r: -r["level"]):
         key = r["lang"], r["kind"]
@@ -91,16 +93,18 @@ def _most_frequent(counts: DataFrame, kind: Column, kept: int) -> list[tuple[str
     if not least:
         return []
     limits = counts.sparkSession.createDataFrame([(*k, v) for k, v in least.items()], "lang string, kind int, least long")
-    rows = counts.join(F.broadcast(limits), ["lang", "kind"]).where("level >= least").select("lang", "kind", "entry", "n")
+    chosen = counts.join(F.broadcast(limits), ["lang", "kind"]).where("level >= least").select("kind", "entry").distinct()
+    rows = counts.join(chosen, ["kind", "entry"], "left_semi").select("lang", "kind", "entry", "n")
     return [(r["lang"], r["kind"], r["entry"], r["n"], totals[r["lang"], r["kind"]]) for r in rows.toLocalIterator()]
 
 
 def fit_languages(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
-                  words_kept: int = WORDS_KEPT, grams_kept: int = GRAMS_KEPT) -> LanguageModel:
+                  words_kept: int | None = WORDS_KEPT, grams_kept: int | None = GRAMS_KEPT) -> LanguageModel:
     """Learn from all rows whose language is not null.
 
     Counts cover whole texts; ``words_kept`` and ``grams_kept`` bound the size of
-    the model, never the rows it is learnt from.
+    the model, never the rows it is learnt from.  With None it holds every word or
+    n-gram, which takes as much memory on each worker.
     """
     known = docs.where(F.col(lang_column).isNotNull()).select(lang_column, text_column)
     words = stored(known.mapInArrow(_count_words, "lang string, entry string, n long")

@@ -24,8 +24,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold(column: str, folds: int) -> Column:
-    """Remainder of the CRC-32 of a value's text: a fixed split into training and held-out rows."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+    """Remainder of the CRC-32 of a value's text: a fixed split into training and held-out rows; -1 for null."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds, F.lit(-1))
 
 
 def vocabulary_path() -> str:
