@@ -2,8 +2,9 @@
 
 Each document gets a few rates (word length, symbols, repetition).  Quantile
 sketches of the rates, one for each language and source, give the ordinary
-range there; a document far outside it goes.  Sketches of small groups are
-merged into their language's and the whole corpus's.
+range there; a document far outside it goes.  The sketches are merged for each
+language and for the whole corpus, and the fewer documents a group has, the more
+these wider ranges count in its own.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ WINDOW = 8
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 #: Judged rates, each with the least spread that counts, so that a group of near-equal values still has some room.
 RATES = {"word_length": 0.35, "symbol_rate": 0.05, "dup_line_rate": 0.05, "repeat_rate": 0.05, "stutter_rate": 0.02}
-#: A group with fewer documents is judged by its language, and a small language by the corpus.
-MIN_GROUP = 200
+#: The wider range counts as this many documents beside those of a group.
+WIDER_DOCS = 20
 
 
 def _repeated_words(marks: Column) -> Column:
@@ -72,13 +73,14 @@ def _ranges(rated: DataFrame, reach: float) -> DataFrame:
     wider = (sketches.alias("own").join(by_lang.alias("lang"), F.col("own.lang").eqNullSafe(F.col("lang.lang")))
              .join(whole.alias("whole"), F.lit(True)))
 
-    def chosen(rate: str) -> Column:
-        return (F.when(F.col("own.rows") >= MIN_GROUP, F.col(f"own.{rate}"))
-                .when(F.col("lang.rows") >= MIN_GROUP, F.col(f"lang.{rate}")).otherwise(F.col(f"whole.{rate}")))
+    def quantile(rate: str, q: float) -> Column:
+        own, lang, corpus = (F.kll_sketch_get_quantile_double(F.col(f"{of}.{rate}"), F.lit(q)) for of in ("own", "lang", "whole"))
+        share, lang_share = (F.col(f"{of}.rows") / (F.col(f"{of}.rows") + WIDER_DOCS) for of in ("own", "lang"))
+        return share * own + (1 - share) * (lang_share * lang + (1 - lang_share) * corpus)
 
     columns = []
     for rate, least in RATES.items():
-        low, middle, high = (F.kll_sketch_get_quantile_double(chosen(rate), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (quantile(rate, q) for q in (0.25, 0.5, 0.75))
         columns += [(middle - reach * F.greatest(middle - low, F.lit(least))).alias(f"{rate}_from"),
                     (middle + reach * F.greatest(high - middle, F.lit(least))).alias(f"{rate}_to")]
     return wider.select(F.col("own.lang").alias("of_lang"), F.col("own.source").alias("of_source"), *columns)

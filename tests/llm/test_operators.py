@@ -30,7 +30,7 @@ def texts():
     base, passage = prose(1, 300), prose(2, 70)
     near = [" ".join(base[:k] + ["changed"] + base[k + 1:]) for k in range(10, 130, 10)]
     copies = ["Same TEXT here", "same text HERE", "same text here", "Same text here "] * 4
-    odd = [None, "", "", " ", "\n\n", "one", "É é", "é é", "a\x1fb c d", "x " * 3000, "0 1 2", "İstanbul I i"]
+    odd = [None, "", "", " ", "# *a* $5 & 6% | <b>",  "\n\n", "one", "É é", "é é", "a\x1fb c d", "x " * 3000, "0 1 2", "İstanbul I i"]
     shared = [" ".join(prose(10 + k, 40) + passage[k:] + prose(40 + k, 30)) for k in range(8)]
     lines = ["\n".join([*(" ".join(prose(90 + k, 6)) for k in range(12)), f"tail {j}"]) for j in range(5)]
     return near + copies + odd + shared + lines + [" ".join(prose(200 + k, 60)) for k in range(30)]
@@ -150,8 +150,9 @@ def test_quality_counts_and_adaptive_cutoffs(spark, docs, texts):
         often = {w for w in windows if windows.count(w) > 1} if len(set(windows)) < len(windows) else set()
         covered = {k + j for k, w in enumerate(windows) if w in often for j in range(8)}
         lines = [x for x in (texts[r.doc_id] or "").split("\n") if split(x)]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), sum((texts[r.doc_id] or "").count(c) for c in "#*$%&|<>"),
+            len(lines) - len(set(lines)), len(covered))
     # One language has longer words; only texts that are odd for their own language go.
     rows = [(i, " ".join(w * (1 + i % 2) for w in prose(i, 80)), "xy"[i % 2], "s") for i in range(600)]
     rows += [(600 + i, " ".join(w * 2 for w in prose(i, 80)), "x", "s") for i in range(5)]
@@ -159,6 +160,32 @@ def test_quality_counts_and_adaptive_cutoffs(spark, docs, texts):
     assert sorted(r.doc_id for r in judged.where("not kept").collect()) == [600, 601, 602, 603, 604]
 
 
+def test_cutoffs_move_little_with_one_more_document(spark):
+    rates = {name: 0.0 for name in quality_rules.RATES}
+    small = [("x", "small", {**rates, "word_length": 5 + k % 7 / 10}) for k in range(200)]
+    others = [("x", "large", {**rates, "word_length": 8 + k % 7 / 10}) for k in range(900)]
+
+    def upper(n):
+        rows = [(lang, source, *values.values()) for lang, source, values in small[:n] + others]
+        ranges = quality_rules._ranges(spark.createDataFrame(rows, ["lang", "source", *rates]), 6.0)
+        return ranges.where("of_source = 'small'").first()["word_length_to"]
+
+    at = [upper(n) for n in (10, 11, 199, 200)]
+    assert abs(at[1] - at[0]) < 0.5 and abs(at[3] - at[2]) < 0.05 and at[0] > at[2]
+
+
+def test_kept_entries_have_their_real_counts_in_all_languages(spark):
+    rows = [("x", "often " * 50 + "rare " * 3 + "other " * 40), ("y", "rare " * 90 + "often " * 2 + "last"), (None, "often " * 99)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    small = language.fit_languages(docs, words_kept=2, grams_kept=8)
+    assert set(small.words) == {"often", "rare"}
+    want = {"often": [50.5 / 94, 2.5 / 94], "rare": [3.5 / 94, 90.5 / 94]}
+    assert all(np.allclose(np.exp(small.scores[small.words[w]]), p) for w, p in want.items())
+    whole = language.fit_languages(docs, words_kept=None, grams_kept=None)
+    assert set(whole.words) == {"often", "rare", "other", "last"}
+    assert np.allclose(np.exp(whole.scores[whole.words["last"]]), [0.5 / 94, 1.5 / 94])
+
+
 def test_token_scores_add_up_over_words_and_cleared_caches(monkeypatch):
     monkeypatch.setattr(language, "CACHED_TOKENS", 8)
     scores = np.array([[-1, -2], [-4, -3], [-5, -7], [-6, -8]], np.float32)
