@@ -128,12 +128,23 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float32()))], ["label", "features"])
 
 
+def training_lines(labelled: DataFrame, text_column: str, label_column: str, id_column: str, training_docs: int) -> DataFrame:
+    """Label and line features of the chosen documents."""
+    known = labelled.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"))
+    chosen = known.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(training_docs)
+    sample = known.join(F.broadcast(chosen), "id", "left_semi").dropDuplicates(["id"]).select("label", "text")
+    return sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        _features, "label int, features array<float>")
+
+
 def fit_line_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality",
                      id_column: str = "doc_id", training_docs: int = TRAINING_DOCS) -> LineModel | None:
-    """Learn from at most ``training_docs`` labelled documents (1 good, 0 bad); None if there are none."""
-    sample = (labelled.where(F.col(label_column).isNotNull()).orderBy(F.xxhash64(id_column), id_column).limit(training_docs)
-              .select(F.col(label_column).cast("int").alias("label"), text_column))
-    rows = sample.mapInArrow(_features, "label int, features array<float>").toArrow()
+    """Learn from at most ``training_docs`` labelled documents (1 good, 0 bad); None if there are none.
+
+    Ids are chosen before their texts are read.  Repeated ids count once, rows without an id not at all.
+    """
+    rows = training_lines(labelled, text_column, label_column, id_column, training_docs).toArrow()
     if not len(rows):
         return None
     width = 3 * (len(_CLASSES) + 3)

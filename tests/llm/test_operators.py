@@ -280,6 +280,17 @@ def test_line_quality_held_out(spark, sf001):
     assert found.where("score < 0 or score > 1 or score is null").count() == 0
 
 
+def test_training_ids_are_chosen_without_texts(spark, docs):
+    labelled = docs.withColumn("quality", F.col("doc_id") % 2).union(docs.limit(9).withColumn("quality", F.lit(1)))
+    lines = line_quality.training_lines(labelled, "text", "quality", "doc_id", 20)
+    rows = lines.collect()
+    assert len(rows) == 20 and all(r.features for r in rows)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    limit = plan.index("GlobalLimit")
+    assert "text" not in plan[limit:plan.index("\n", plan.index("Sort", limit))]
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_chain_marginals_match_enumeration():
     push, ties = np.array([[0.3, -1.2, 0.8]]), np.array([[0.5, -0.2], [0.1, 0.9]])
     paths = {(a, b, c): np.exp(push[0] @ [a, b, c] + ties[a, b] + ties[b, c]) for a in (0, 1) for b in (0, 1) for c in (0, 1)}
