@@ -116,9 +116,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str
     traces = stored(docs.mapInArrow(partial(_trace, window), TRACES))
     paths = traces.where("doc_id is not null").select("doc_id", F.inline(F.arrays_zip("anchors", "paths", "starts", "sizes"))).toDF(
         "doc_id", "anchor", "path", "start", "size")
-    anchors = (paths.groupBy("anchor").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-                                           F.min("path").alias("low"), F.max("path").alias("high"))
-               .where("source < last").select("anchor", "source", F.expr("low < high").alias("branches")))
+    # Stored, so that the join has a shuffle of its own and Spark can split an anchor found everywhere.
+    anchors = stored(paths.groupBy("anchor").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
+                                                 F.min("path").alias("low"), F.max("path").alias("high"))
+                     .where("source < last").select("anchor", "source", F.expr("low < high").alias("branches")))
     shared = stored(paths.join(anchors, "anchor"))
 
     branching = shared.where("branches")
