@@ -205,6 +205,41 @@ def test_shards_are_even_and_stable(docs):
     assert len(placed) == docs.count() and all(r.shard == names[before[r.slot]] for r in placed)
 
 
+def test_lookup_table_by_plain_turns():
+    names, slots, owner = ["b", "a", "long name", "é"], 251, {}
+    orders = {}
+    for name in names:
+        seed = hashlib.sha256(name.encode()).digest()
+        start, step = int.from_bytes(seed[:8], "big") % slots, int.from_bytes(seed[8:16], "big") % (slots - 1) + 1
+        orders[name] = [(start + k * step) % slots for k in range(slots)]
+    while len(owner) < slots:
+        for name in sorted(names):
+            if free := [slot for slot in orders[name] if slot not in owner]:
+                owner[free[0]] = name
+    assert [names[i] for i in sharding.lookup_table(names, slots)] == [owner[k] for k in range(slots)]
+
+
+def test_mix_by_one_plain_queue(spark):
+    r = random.Random(4)
+    rows = [(i, " ".join("w" * r.choice([1, 3, 40])), r.choice(["a", "a", "a", "b", "c", None])) for i in range(200)]
+    found = {x.doc_id: x for x in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    order = spark.createDataFrame([(i, x.size) for i, x in found.items()], "doc_id long, size long").select(
+        "doc_id", F.xxhash64(F.lit(11), "doc_id", "size").alias("at")).collect()
+    weights, ahead, queue = dict(zip(["a", "b", "c", None], (5, 2, 1, 5))), {}, []
+    for doc_id, _ in sorted(order, key=lambda x: x.at):
+        x = found[doc_id]
+        before = ahead.get(x.source, 0)
+        ahead[x.source] = before + x.size
+        queue += [((k * x.source_size + before + x.size / 2) / weights[x.source], doc_id) for k in range(3)]
+    budget, taken = sum(x.size for x in found.values()), {}
+    for _, doc_id in sorted(queue):
+        budget -= found[doc_id].size
+        if budget < 0:
+            break
+        taken[doc_id] = taken.get(doc_id, 0) + 1
+    assert {i: x.copies for i, x in found.items() if x.copies} == taken
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 9)), [None, "a", "b", "c"][0 if i < 700 else 1 + i % 3]) for i in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -263,6 +298,30 @@ def test_packing_plan_uses_every_piece_once():
     assert sum(t for _, t in packing.plan_sequences(histogram)) <= 1.03 * best_fit
 
 
+def test_languages_by_a_plain_version(spark):
+    rows = [("x", "abba baab acab"), ("x", "abba Abba dab"), ("y", "zyz yzy abba"), ("y", "zzyz yy 12"), (None, "qq")]
+    model = language.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    known = {lang: [w for of, text in rows if of == lang for w in text.lower().split() if w.isalpha()] for lang in "xy"}
+
+    def grams(word, n):
+        return [f"_{word}_"[k:k + n] for k in range(len(word) + 3 - n)]
+
+    def score(word, lang):
+        if any(word in words for words in known.values()):
+            return np.log((known[lang].count(word) + 0.5) / (len(known[lang]) + 1))
+        for n in (4, 3, 2, 1):
+            of = {k: [g for w in words for g in grams(w, n)] for k, words in known.items()}
+            if seen := [g for g in grams(word, n) if any(g in x for x in of.values())]:
+                return np.mean([np.log((of[lang].count(g) + 0.5) / (len(of[lang]) + 1)) for g in seen])
+        return 0
+
+    texts = ["abba", "zyz zyz", "abab, zyzz", "baabaa dabba", "yzzzy? yes", "a", "qqq"]
+    for r in language.predict_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect():
+        x, y = (sum(score(w, lang) for w in "".join(c if c.isalpha() else " " for c in r.text).split()) for lang in "xy")
+        assert r.lang_pred == ("y" if y > x + 1e-9 else "x")
+        assert np.isclose(r.score, 1 / (1 + np.exp(-abs(x - y))), atol=1e-4)
+
+
 def test_languages_held_out(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", "text")
     model = language.fit_languages(docs.where("doc_id % 4 != 2"))
