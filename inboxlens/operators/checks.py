@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from inboxlens.functions import vocab
 from inboxlens.functions.columns import child_id, event_day, metadata_entry_col
 from inboxlens.operators.expand import prospect_slots, recipients
+from inboxlens.operators.funnel import OUTCOMES
 from inboxlens.operators.metrics import metrics_daily_by_campaign
 from inboxlens.operators.reports import send_outcomes
 
@@ -235,8 +236,7 @@ def contact_id_collisions(prospects: DataFrame) -> DataFrame:
 
 # --- distributions ---------------------------------------------------------
 
-FUNNEL_RATES = [("undelivered", 0.2), ("spam", 0.032), ("unopened", 0.1536), ("opt-out", 0.06144),
-                ("click", 0.165888), ("open only", 0.387072)]
+FUNNEL_RATES = [(outcome, round(p, 9)) for outcome, p in OUTCOMES]
 
 
 def _checked_values(df: DataFrame, checks: dict[str, Column]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inboxlens.functions import vocab
 from inboxlens.functions.columns import event_day, metadata_entry_col, strip_ws
 from inboxlens.operators.expand import expand_date_range
 from inboxlens.operators.metrics import TYPE_TOTALS, type_count
@@ -19,7 +20,7 @@ from inboxlens.operators.metrics import TYPE_TOTALS, type_count
 TOTALS = [name for name, _ in TYPE_TOTALS]
 
 # Canonical spellings of the recipient devices.
-DEVICE_NAMES = ["Mobile", "Desktop", "Tablet", "Smart TV", "Gaming Console", "Laptop", "E-reader"]
+DEVICE_NAMES = [name for name, _ in vocab.DEVICES]
 
 
 def _ratio(num: Column, den: Column) -> Column:

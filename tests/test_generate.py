@@ -217,3 +217,9 @@ def test_schedule_moves_list_entries_not_lists(spark, sf0001):
     from inboxlens.plans import jobs
     plan = jobs.send_schedule(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Generate explode" in plan.split("Exchange")[0] and "Generate posexplode" in plan.split("Exchange")[1]
+
+
+def test_companies_share_small_pools_of_places(spark):
+    places = generate.gen_prospects(spark, 2000, seed=3).select("country", "city", "postcode")
+    sizes = places.agg(*[F.count_distinct(c) for c in places.columns]).first()
+    assert all(2 <= n <= 5 for n in sizes) and places.distinct().count() > 25  # drawn independently of each other
