@@ -129,8 +129,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str
     edges = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         partial(_open, window), "source long, anchor long, path long, nth int, edge long"))
     earliest = edges.groupBy("anchor", "edge").agg(F.min("source").alias("earliest"))
-    sources = (edges.join(earliest, ["anchor", "edge"]).groupBy("anchor", "path")
-               .agg(F.collect_list(F.struct("nth", "earliest")).alias("windows")))
+    sources = stored(edges.join(earliest, ["anchor", "edge"]).groupBy("anchor", "path")
+                     .agg(F.collect_list(F.struct("nth", "earliest")).alias("windows")))
 
     def run(first, last):
         return F.struct(first.alias("first"), last.alias("last"))
