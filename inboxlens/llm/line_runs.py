@@ -52,7 +52,8 @@ def drop_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column:
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     pairs = stored(docs.where("doc_id is not null").select("doc_id", F.posexplode(line_pairs(F.col("text"))).alias("at", "pair"))
                    .where("pair is not null").select("doc_id", "at", sha256(F.col("pair")).alias("digest")))
-    repeated = pairs.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that the join has a shuffle of its own and Spark can split a pair found everywhere.
+    repeated = stored(pairs.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     # Dealt by document before the window, so that a pair found everywhere does not stay in one task.
     found = pairs.join(repeated, "digest").repartition("doc_id").withColumn(
         "first_at", F.min("at").over(Window.partitionBy("doc_id", "digest")))
