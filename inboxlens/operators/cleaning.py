@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import empty_map
@@ -11,6 +11,11 @@ from inboxlens.operators.metrics import TYPE_TOTALS
 EDGES = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
+def plain_type(column: str) -> Column:
+    """An event type in lower case, without the white space around it."""
+    return F.lower(F.regexp_replace(column, EDGES, ""))
+
+
 def clean_events(events: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per event id, its type in plain spelling, with ``problem`` for those that cannot be used.
 
@@ -19,7 +24,7 @@ def clean_events(events: DataFrame, contacts: DataFrame, campaigns: DataFrame) -
     unknown one); null for a usable event.  Copies are told by their id alone.
     """
     once = events.dropDuplicates(["event_id"]).withColumns({
-        "event_type": F.lower(F.regexp_replace("event_type", EDGES, "")), "metadata": F.coalesce("metadata", empty_map())})
+        "event_type": plain_type("event_type"), "metadata": F.coalesce("metadata", empty_map())})
     known = {"compaign_id": campaigns, "contact_id": contacts}
     for column, table in known.items():
         ids = table.select(F.col(column).alias(f"_known_{column}")).where(F.col(f"_known_{column}").isNotNull()).distinct()

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.operators import checks, drawn, expand, exposure, funnel, metrics, reports, sampling, text
+from inboxlens.operators import audience, checks, drawn, expand, exposure, forecast, funnel, metrics, reports, sampling, text
 from inboxlens import schemas
 from inboxlens.plans import catalog, upkeep
 from inboxlens.session import app_folder, checkpoint_root, run_key
@@ -26,6 +26,7 @@ from inboxlens.sources.files import read_parquet_table, table_path
 
 SEED = 42
 AS_OF = "2026-06-30"
+FORECAST_FROM = "2025-12-31"
 PERIOD = ("2025-01-01", "2025-03-31")
 
 
@@ -177,6 +178,35 @@ def complaint_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _events(spark, data_dir))
 
 
+def suppression_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.suppression_list(*_people(spark, data_dir))
+
+
+def next_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.next_mailing_list(*_people(spark, data_dir))
+
+
+def list_position_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.list_position_engagement(_table(spark, data_dir, "compaigns"), _events(spark, data_dir))
+
+
+def company_interest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.company_interest_periods(_table(spark, data_dir, "contacts"), _events(spark, data_dir))
+
+
+def optout_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.optout_survival(_events(spark, data_dir))
+
+
+def forecast_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_clickers(_table(spark, data_dir, "contacts"), _table(spark, data_dir, "compaigns"),
+                                      _events(spark, data_dir), FORECAST_FROM)
+
+
+def _people(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [_table(spark, data_dir, name) for name in ("contacts", "email_events", "issues")]
+
+
 # --- data-quality checks -------------------------------------------------
 
 def check_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:

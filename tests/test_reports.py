@@ -12,7 +12,8 @@ ORACLE_JOBS = ["campaign_totals", "campaign_rates", "cost_per_unique_click", "fu
                "prospect_engagement", "optout_flag_mismatch", "sends_after_optout",
                "active_campaigns_per_day", "send_outcomes", "campaign_summary", "contact_journey",
                "metrics_trailing_week", "contact_mail_pressure", "campaign_overlap", "complaint_evidence",
-               "feedback_sentiment_by_campaign"]
+               "feedback_sentiment_by_campaign", "suppression_list", "next_mailing_list", "list_position_engagement",
+               "company_interest_periods", "optout_survival"]
 
 
 @pytest.mark.parametrize("name", ORACLE_JOBS)
