@@ -31,6 +31,8 @@ BANDS, ROWS = 36, 6
 BATCH = 24
 #: Members of a bucket that one task compares with as many others at a time, on average.
 BLOCK_MEMBERS = 200
+#: Their shingles together, also on average; very long texts so get smaller blocks.
+BLOCK_SHINGLES = 2_000_000
 HASHES = BANDS * ROWS
 _SEEDS = np.random.default_rng(3)
 _MULTIPLY = _SEEDS.integers(1, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -191,6 +193,19 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.select("a", "b", f"{value}_a", f"{value}_b")
 
 
+def facing_blocks(blocks: DataFrame) -> DataFrame:
+    """(left, right): the members of every two blocks of a bucket, and of each block with itself.
+
+    The pairs of a large bucket are listed by number and dealt to all tasks before their members join them.
+    """
+    alone = blocks.where("blocks = 1").select(F.col("members").alias("left"), F.col("members").alias("right"))
+    large = blocks.where("blocks > 1")
+    pairs = large.select("bucket", "block", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("other"))
+    left = pairs.join(large.select("bucket", "block", F.col("members").alias("left")), ["bucket", "block"])
+    right = large.select("bucket", F.col("block").alias("other"), F.col("members").alias("right"))
+    return alone.unionByName(left.join(right, ["bucket", "other"]).select("left", "right"))
+
+
 def near_duplicates(docs: DataFrame, similarity: int = 80, shingle_words: int = 5, miss: float = 1e-6,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
@@ -205,16 +220,19 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, shingle_words: int =
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     signed = stored(docs.mapInArrow(partial(_sign, shingle_words), SIGNATURES))
-    sets = signed.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("first_id"))
+    # Here and below, an aggregate is stored before it is joined: the join then has shuffles of its own, whose hot keys Spark can split.
+    sets = stored(signed.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1").drop("n"))
     members = stored(signed.select("doc_id", "n_shingles", "set_high", "set_low").join(sets, ["set_high", "set_low"], "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")))
 
     first = members.where("doc_id = first_id and n_shingles > 0").select("doc_id").distinct()
-    banded = signed.select("doc_id", "bands").join(first, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket"))
+    banded = stored(signed.select("doc_id", "n_shingles", "bands").join(first, "doc_id", "left_semi")
+                    .select("doc_id", "n_shingles", F.explode("bands").alias("bucket")))
     # Exclusive or with the bucket's random key makes another member the hub of every bucket.
     mixed = F.col("doc_id").bitwiseXOR(F.col("bucket"))
-    hubs = (banded.groupBy("bucket").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"))
-            .where("low < high").select("bucket", F.col("low").bitwiseXOR(F.col("bucket")).alias("hub")))
+    hubs = stored(banded.groupBy("bucket").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"))
+                  .where("low < high").select("bucket", F.col("low").bitwiseXOR(F.col("bucket")).alias("hub")))
     buckets = stored(banded.join(hubs, "bucket"))
     involved = stored(buckets.select("doc_id").distinct())
     signatures = stored(signed.select("doc_id", "signature").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
@@ -229,18 +247,15 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, shingle_words: int =
     stars = buckets.where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
     links = linked(_beside(stars.distinct(), signatures, "signature").mapInArrow(partial(_prune, limits), "a long, b long"))
 
-    labels = buckets.select("doc_id", "bucket").join(components(links), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    apart = (labels.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.count(F.lit(1)).alias("size"))
-             .where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK_MEMBERS).alias("blocks")))
+    labels = stored(buckets.select("doc_id", "n_shingles", "bucket").join(components(links), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")))
+    apart = stored(labels.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("size"))
+                   .where("low < high").select("bucket", F.ceil("size").alias("blocks")))
     blocks = stored(labels.join(apart, "bucket").join(signatures, "doc_id").join(texts.select("doc_id", "shingles"), "doc_id")
-                    .groupBy("bucket", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+                    .groupBy("bucket", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
                     .agg(F.collect_list(F.struct("doc_id", "component", "signature", "shingles")).alias("members")))
-    facing = (blocks.withColumnRenamed("members", "left").join(
-        blocks.select("bucket", F.col("block").alias("other"), F.col("members").alias("right")), "bucket")
-        .where("block <= other").select("left", "right"))
-    more = linked(facing.mapInArrow(partial(_cross, limits, similarity), "a long, b long").distinct())
+    more = linked(facing_blocks(blocks).mapInArrow(partial(_cross, limits, similarity), "a long, b long").distinct())
 
     found = members.join(components(links.union(more)).withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")

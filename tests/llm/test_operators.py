@@ -66,7 +66,9 @@ def test_exact_duplicates_even_with_a_weak_digest(docs, texts, digest):
         assert (r.keep_id, r.group_size, r.kept) == (max(group), len(group), r.doc_id == max(group))
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("members", [200, 2])
+def test_near_duplicates_in_blocks_of_any_size(docs, texts, members, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", members)
     sets = [set(zip(w, w[1:])) or ({tuple(w)} if w else set()) for w in ((t or "").encode().lower().split() for t in texts)]
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
@@ -79,6 +81,13 @@ def test_near_duplicates(docs, texts):
         (i, len(s), label[i], label[i] == i) for i, s in enumerate(sets)]
 
 
+def test_every_two_blocks_of_a_bucket_meet_once(spark):
+    rows = [(bucket, count, k, [f"{bucket}-{k}"]) for bucket, count in ((7, 1), (8, 4)) for k in range(count)]
+    blocks = spark.createDataFrame(rows, "bucket long, blocks long, block long, members array<string>")
+    met = sorted((r.left[0], r.right[0]) for r in near_dedup.facing_blocks(blocks).collect())
+    assert met == [("7-0", "7-0"), *((f"8-{i}", f"8-{j}") for i in range(4) for j in range(i, 4))]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a != 200")
     assert {(r.component, r["count"]) for r in near_dedup.components(links).groupBy("component").count().collect()} == {
