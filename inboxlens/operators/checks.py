@@ -1,8 +1,8 @@
 """Data-quality checks over the campaign tables.
 
 Each check returns a small report DataFrame.  Membership tests against
-mailing lists use the long-form ``recipients`` relation joined on
-(campaign, contact) rather than shipping whole list arrays to every event row,
+mailing lists use the long-form ``recipients`` relation, matched on
+(campaign, contact), rather than shipping whole list arrays to every event row,
 and child tables are pre-aggregated per referenced id before they meet the
 parent keys.
 """
@@ -29,33 +29,33 @@ def _is(event_type: str) -> Column:
 def check_event_windows(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign with events: rows outside its dates, undated rows and rows to unlisted contacts.
 
-    Events are first combined to one row per (campaign, contact, UTC day), so
-    the joins with the campaign dates and the mailing lists see at most one
-    row per contact-day instead of every event.
+    Events are first combined to one row per (campaign, contact, UTC day).
+    They then meet the mailing lists by grouping both on (campaign, contact),
+    not by a join: stored lists are small for the entries they hold, so a join
+    could choose to broadcast them all.
     """
     ev = events.where(F.col("compaign_id").isNotNull())
     per_day = (ev.groupBy("compaign_id", "contact_id", event_day(ev).alias("day"))
                .agg(F.count(F.lit(1)).alias("_n")))
     dates = campaigns.select("compaign_id", "start_date", "end_date")
-    dated = per_day.join(dates, "compaign_id")
-    outside = F.col("day").isNotNull() & (
-        (F.col("day") < F.col("start_date")) | (F.col("end_date").isNotNull() & (F.col("day") > F.col("end_date"))))
-    per_pair = (dated.groupBy("compaign_id", "contact_id")
-                .agg(F.sum("_n").alias("events"),
-                     F.coalesce(F.sum(F.when(F.coalesce(outside, F.lit(False)), F.col("_n"))), F.lit(0))
-                     .alias("outside_window"),
-                     F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("_n"))), F.lit(0)).alias("null_dates")))
-    listed = (recipients(campaigns).where(F.col("contact_id").isNotNull())
-              .select("compaign_id", "contact_id").distinct().withColumn("_listed", F.lit(True)))
-    joined = per_pair.join(listed, ["compaign_id", "contact_id"], "left")
-    return (joined.groupBy("compaign_id")
-            .agg(F.sum("events").cast("long").alias("events"),
-                 F.sum("outside_window").cast("long").alias("outside_window"),
-                 F.sum("null_dates").cast("long").alias("null_dates"),
-                 F.coalesce(F.sum(F.when(F.col("contact_id").isNotNull() & F.col("_listed").isNull(),
-                                         F.col("events"))), F.lit(0)).cast("long").alias("off_list"),
-                 F.coalesce(F.sum(F.when(F.col("contact_id").isNull(), F.col("events"))),
-                            F.lit(0)).cast("long").alias("null_contacts")))
+    n, none = F.col("_n"), F.lit(0).cast("long")
+    outside = (F.col("day") < F.col("start_date")) | (F.col("day") > F.col("end_date"))
+    mailed = per_day.join(dates, "compaign_id").select(
+        "compaign_id", "contact_id", n.alias("events"),
+        F.when(outside, n).otherwise(none).alias("outside_window"),
+        F.when(F.col("day").isNull(), n).otherwise(none).alias("null_dates"), F.lit(False).alias("_listed"))
+    listed = recipients(campaigns).where(F.col("contact_id").isNotNull()).select(
+        "compaign_id", "contact_id", none.alias("events"), none.alias("outside_window"), none.alias("null_dates"),
+        F.lit(True).alias("_listed"))
+    counts = ["events", "outside_window", "null_dates"]
+    per_pair = (mailed.unionByName(listed).groupBy("compaign_id", "contact_id")
+                .agg(*[F.sum(c).alias(c) for c in counts], F.max("_listed").alias("_listed")))
+    no_contact = F.col("contact_id").isNull()
+    return (per_pair.groupBy("compaign_id")
+            .agg(*[F.sum(c).alias(c) for c in counts],
+                 F.sum(F.when(~no_contact & ~F.col("_listed"), F.col("events")).otherwise(none)).alias("off_list"),
+                 F.sum(F.when(no_contact, F.col("events")).otherwise(none)).alias("null_contacts"))
+            .where(F.col("events") > 0))
 
 
 def first_positions(campaigns: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inboxlens.operators import checks, expand
 from inboxlens.operators.sql import load
 from inboxlens.plans import jobs
-from inboxlens.schemas import CAMPAIGNS
+from inboxlens.schemas import CAMPAIGNS, EVENTS
 
 from .oracle import assert_same, duck
 
@@ -90,3 +90,22 @@ def test_distribution_report_shape(spark, sf001):
     checks_seen = {r.check for r in rows}
     assert {"contacts.source", "contacts.device", "email_events.outcome"} <= checks_seen
     assert all(0.0 <= r.observed <= 1.0 for r in rows)
+
+
+def test_event_windows_match_long_lists_without_a_join(spark):
+    d, t = dt.date, dt.datetime
+    campaigns = spark.createDataFrame([
+        (1, "n", "d", "s", "Template 1", 1.0, d(2024, 3, 1), d(2024, 3, 2), [7, 8, 8, None]),
+        (2, "n", "d", "s", "Template 1", 1.0, d(2024, 3, 1), None, None),
+        (3, "n", "d", "s", "Template 1", 1.0, d(2024, 3, 1), d(2024, 3, 2), [7]),
+    ], CAMPAIGNS)
+    events = spark.createDataFrame([
+        ("a", 1, 7, "sent", t(2024, 3, 1, 9), {}), ("b", 1, 8, "sent", t(2024, 3, 3, 9), {}),
+        ("c", 1, 9, "sent", None, {}), ("d", 1, None, "sent", t(2024, 3, 2, 9), {}),
+        ("e", 2, 7, "sent", t(2024, 5, 1, 9), {}), ("f", 2, 7, "sent", t(2024, 2, 1, 9), {}),
+        ("g", 4, 7, "sent", t(2024, 3, 1, 9), {}), ("h", None, 7, "sent", t(2024, 3, 1, 9), {}),
+    ], EVENTS)
+    report = checks.check_event_windows(events, campaigns)
+    assert {tuple(r) for r in report.collect()} == {(1, 4, 1, 1, 1, 1), (2, 2, 1, 0, 2, 0)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "contact_id" in line]
