@@ -193,6 +193,29 @@ def test_emitted_rows_follow_outcomes(spark, sf0001):
         assert bad.count() == 0, et
 
 
+@pytest.fixture(scope="module")
+def edge_events(spark):
+    """Events of sends with high list positions and days before 1970, in two campaigns."""
+    sends = spark.range(60_000, numPartitions=1).select(
+        (F.col("id") % 2).alias("compaign_id"), F.expr("date_add(DATE'1969-12-01', int(id div 2 % 60))").alias("day"),
+        F.expr("int(if(id < 30000, id div 120, 2147483647 - id div 120))").alias("list_pos"),
+        F.col("id").alias("contact_id"), F.lit(5).alias("n_targets"), F.lit("link").alias("cta"))
+    return funnel.emit_funnel_events(funnel.funnel_outcome(sends, seed=3), seed=3)
+
+
+def test_event_ids_are_distinct_uuids(edge_events):
+    shape = "^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+    rows, ids, shaped = edge_events.agg(F.count("*"), F.count_distinct("event_id"),
+                                        F.count_if(F.col("event_id").rlike(shape))).first()
+    assert rows == ids == shaped > 60_000
+
+
+def test_stored_events_take_little_space(edge_events, tmp_path):
+    edge_events.select("event_id").write.parquet(str(tmp_path / "ids"))
+    stored = sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet"))
+    assert stored < 15 * edge_events.count()  # random ids take 36 bytes each
+
+
 def test_generate_and_publish_round_trip(spark, sf0001):
     from inboxlens.plans import jobs
     view = jobs.generate_and_publish(spark, sf0001)
